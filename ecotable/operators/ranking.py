@@ -87,3 +87,31 @@ def hash_rank(
 def group_sizes(df: DataFrame, group_cols: Sequence[str] | str, count_col: str = "n") -> DataFrame:
     """Row count per group (a partial and final hash aggregate)."""
     return df.groupBy(*_cols(group_cols)).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def value_rank(
+    df: DataFrame,
+    group_cols: Sequence[str] | str | None,
+    order_col: str,
+    tie_col: str | None = None,
+    rank_col: str = "rank",
+    count_col: str | None = None,
+    buckets: int = 64,
+) -> DataFrame:
+    """Rank within groups by a numeric column (ties by ``tie_col``).
+
+    Buckets are ranges between approximate quantiles of the column, which are
+    monotone in it; they balance the window partitions and do not change
+    the ranks.
+    """
+    groups = _cols(group_cols)
+    if not groups:
+        whole = value_rank(df.withColumn("__all", F.lit(0)), ["__all"], order_col, tie_col, rank_col, count_col, buckets)
+        return whole.drop("__all")
+    cut = [i / buckets for i in range(1, buckets)]
+    edges = df.groupBy(*groups).agg(F.percentile_approx(F.col(order_col).cast("double"), cut, 10000).alias("__e"))
+    joined = df.join(edges, on=groups, how="inner")
+    v = F.col(order_col).cast("double")
+    joined = joined.withColumn("__vb", F.size(F.filter("__e", lambda e: e < v))).drop("__e")
+    order = [order_col] + ([tie_col] if tie_col else [])
+    return bucketed_rank(joined, groups, order, F.col("__vb"), rank_col, count_col).drop("__vb")
