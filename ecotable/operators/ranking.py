@@ -71,16 +71,17 @@ def hash_rank(
     group_cols: Sequence[str] | str | None,
     seed: int | str,
     key: str | Column,
-    tie_col: str,
+    tie_col: str | Sequence[str],
     rank_col: str = "rank",
     count_col: str | None = None,
     bucket_bits: int = DEFAULT_HASH_BUCKET_BITS,
 ) -> DataFrame:
-    """Rank rows within each group by h = hash(seed, key), ties by ``tie_col``."""
+    """Rank rows within each group by h = hash(seed, key), ties by ``tie_col`` (one or several)."""
     h = "__h"
     hashed = df.withColumn(h, hash_int(seed, key))
     bucket = F.shiftright(F.col(h), HASH_BITS - bucket_bits)
-    ranked = bucketed_rank(hashed, group_cols, [h, tie_col], bucket, rank_col, count_col)
+    ties = [tie_col] if isinstance(tie_col, str) else list(tie_col)
+    ranked = bucketed_rank(hashed, group_cols, [h, *ties], bucket, rank_col, count_col)
     return ranked.drop(h)
 
 
