@@ -224,7 +224,7 @@ def training_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fold_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
     auc = metrics.roc_auc(scored, "pa", "p", 1, by=by)
     acc = scored.groupBy(*by).agg(F.avg(((F.col("p") > 0.5).cast("int") == F.col("pa")).cast("double")).alias("accuracy"))
-    return auc.join(acc, by)
+    return auc.join(acc, by) if by else auc.crossJoin(acc)
 
 
 def habitat_model_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
