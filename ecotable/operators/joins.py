@@ -1,0 +1,20 @@
+"""Join helpers: size-checked broadcasts and code standardisation.
+
+A broadcast side is copied to every executor, so it must be small however
+large the data grows.  ``bounded_broadcast`` counts the rows first and only
+adds the broadcast hint under the bound; above it the planner's shuffle join
+(with AQE's runtime choice) takes over.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_MAX_ROWS = 200_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
