@@ -42,7 +42,9 @@ def confusion_counts(df: DataFrame, truth: str, predicted: str, labels: Sequence
     spark = df.sparkSession
     cells = spark.createDataFrame([(a, p) for a in labels for p in labels], ["actual", "predicted"])
     if by:
-        cells = counts.select(*by).distinct().crossJoin(F.broadcast(cells))
+        grid = F.explode(F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"))
+                                   for a in labels for p in labels])).alias("__c")
+        cells = counts.select(*by).distinct().select(*by, grid).select(*by, "__c.actual", "__c.predicted")
     full = cells.join(counts, on=[*by, "actual", "predicted"], how="left").fillna(0, subset=["count"])
     total = F.sum("count").over(Window.partitionBy(*by, "actual"))
     return full.withColumn("share", F.try_divide(F.col("count").cast("double"), total.cast("double")))

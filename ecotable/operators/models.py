@@ -17,7 +17,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
+ROWS_PER_PARTITION = 200_000
 
 
 def forest_pipeline(features: Sequence[str], label: str, trees: int, mtry, min_node: int = 1, depth: int = 10,
@@ -42,6 +43,20 @@ def positive_probability(model: PipelineModel, df: DataFrame, out_col: str = "p"
                                                                                "probability", "prediction")
 
 
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Persist ``df`` with about ``rows_per_partition`` rows per partition, for data that many fits reuse.
+
+    Tree fits run one job per level; on many small partitions the task
+    overhead dominates, on few huge ones the executors sit idle.  The count
+    is taken once and the persisted copy serves every fit.
+    """
+    n = df.count()
+    parts = max(1, -(-n // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
+    return sized.persist()
+
+
 def run_parallel(tasks: list, workers: int = PARALLEL_FITS) -> list:
     """Run zero-argument callables on a small thread pool, keeping their order."""
     with ThreadPoolExecutor(max_workers=workers) as pool:

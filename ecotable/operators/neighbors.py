@@ -65,12 +65,13 @@ def knn_join(
     ).first()
     ex = [float(v) for v in (edges_row["ex"] or [])]
     ey = [float(v) for v in (edges_row["ey"] or [])]
-    grid = spark.createDataFrame([(ex, ey)], "ex array<double>, ey array<double>")
-    # The grid spec is two arrays of at most sqrt(n / donors_per_cell) edges.
-    d = d.crossJoin(F.broadcast(grid)).select(
+    # The grid spec is two literal arrays of at most sqrt(n / donors_per_cell) edges.
+    grid = {"ex": F.array(*[F.lit(v) for v in ex]).cast("array<double>"),
+            "ey": F.array(*[F.lit(v) for v in ey]).cast("array<double>")}
+    d = d.withColumns(grid).select(
         "__did", "__df", _bin("ex", F.col("__df")[d0]).alias("__cx"), _bin("ey", F.col("__df")[d1]).alias("__cy")
     ).persist()
-    q = q.crossJoin(F.broadcast(grid)).select(
+    q = q.withColumns(grid).select(
         "__qid", "__qf", "ex", "ey",
         _bin("ex", F.col("__qf")[d0]).alias("__qx"), _bin("ey", F.col("__qf")[d1]).alias("__qy"),
     )

@@ -222,14 +222,16 @@ def training_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
-    auc = metrics.roc_auc(scored, "pa", "p", 1, by=by)
-    acc = scored.groupBy(*by).agg(F.avg(((F.col("p") > 0.5).cast("int") == F.col("pa")).cast("double")).alias("accuracy"))
-    return auc.join(acc, by) if by else auc.crossJoin(acc)
+    keyed = scored.withColumn("__g", F.lit(0))
+    auc = metrics.roc_auc(keyed, "pa", "p", 1, by=[*by, "__g"])
+    acc = keyed.groupBy(*by, "__g").agg(
+        F.avg(((F.col("p") > 0.5).cast("int") == F.col("pa")).cast("double")).alias("accuracy"))
+    return auc.join(acc, [*by, "__g"]).drop("__g")
 
 
 def habitat_model_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Spatial-block cross-validation of a forest grid by AUC; the best configuration is refitted and saved."""
-    data = training_points(spark, data_dir).withColumn("pa_d", F.col("pa").cast("double")).persist()
+    data = models.right_sized(training_points(spark, data_dir).withColumn("pa_d", F.col("pa").cast("double")))
     folds = [r["fold"] for r in data.select("fold").distinct().collect()]
 
     def task(cfg, f):
@@ -263,7 +265,7 @@ def habitat_model_tuning(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def suitability(spark: SparkSession, data_dir: str, trees: int = 300) -> tuple[DataFrame, float]:
     """Score every cell of both scenarios; the threshold is Youden's J on out-of-fold scores."""
-    data = training_points(spark, data_dir).withColumn("pa_d", F.col("pa").cast("double")).persist()
+    data = models.right_sized(training_points(spark, data_dir).withColumn("pa_d", F.col("pa").cast("double")))
     folds = [r["fold"] for r in data.select("fold").distinct().collect()]
 
     def oof(f):

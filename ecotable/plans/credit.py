@@ -313,14 +313,12 @@ def test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def credit_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Threshold metrics, ROC AUC and log loss of the logistic model on test rows."""
     pred = test_predictions(spark, data_dir).persist()
-    b = metrics.binary_metrics(pred, "bad", "predicted", 1)
-    auc = metrics.roc_auc(pred, "bad", "p_bad", 1)
-    ll = metrics.log_loss(pred, "bad", "p_bad", 1)
-    wide = b.crossJoin(auc).crossJoin(ll)
+    values = metrics.binary_metrics(pred, "bad", "predicted", 1).first().asDict()
+    values["auc"] = metrics.roc_auc(pred, "bad", "p_bad", 1).first()["auc"]
+    values["log_loss"] = metrics.log_loss(pred, "bad", "p_bad", 1).first()["log_loss"]
     names = ["accuracy", "balanced_accuracy", "precision", "recall", "specificity", "f1", "auc", "log_loss"]
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names
-    ])).alias("m")).select("m.metric", "m.value")
+    rows = [(n, float(values[n]) if values[n] is not None else None) for n in names]
+    return spark.createDataFrame(rows, "metric string, value double")
 
 
 def credit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,19 +365,22 @@ def credit_permutation_importance(spark: SparkSession, data_dir: str, repeats: i
     return per.unionByName(mean)
 
 
-def _income_grid(train: DataFrame, points: int) -> DataFrame:
+def _income_grid(train: DataFrame, points: int) -> Column:
+    """An evenly spaced income grid over the training range, as a literal array of (grid_index, income)."""
     b = train.agg(F.min("income").alias("lo"), F.max("income").alias("hi")).first()
     lo, hi = float(b["lo"]), float(b["hi"])
     step = (hi - lo) / (points - 1)
-    rows = [(i, hi if i == points - 1 else lo + i * step) for i in range(points)]
-    return train.sparkSession.createDataFrame(rows, "grid_index int, income double")
+    return F.array(*[
+        F.struct(F.lit(i).alias("grid_index"), F.lit(hi if i == points - 1 else lo + i * step).alias("income"))
+        for i in range(points)
+    ])
 
 
 def _ice(spark: SparkSession, data_dir: str, points: int) -> DataFrame:
     train, test, model = _test_imputed(spark, data_dir)
-    grid = _income_grid(train, points)
-    # The grid is a fixed number of points: broadcast it against the test rows.
-    rows = test.drop("income").crossJoin(F.broadcast(grid))
+    # Each test row is expanded over the fixed grid of points.
+    rows = test.drop("income").withColumn("__g", F.explode(_income_grid(train, points)))
+    rows = rows.select("*", "__g.grid_index", "__g.income").drop("__g")
     return rows.withColumn("p", model.p_bad())
 
 

@@ -121,8 +121,8 @@ def species_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("event_date").alias("first_event"),
         F.max("event_date").alias("last_event"),
     )
-    total = c.agg(F.count(F.lit(1)).alias("__total"))
-    per = per.crossJoin(total).withColumn("share", F.col("records") / F.col("__total"))
+    total = c.count()
+    per = per.withColumn("share", F.col("records") / F.lit(float(total)) if total else F.lit(None).cast("double"))
     ranked = value_rank(per.withColumn("__neg", -F.col("records")), None, "__neg", "species", "rank")
     return ranked.select("species", F.col("records").cast("long"), F.col("presences").cast("long"),
                          F.col("absences").cast("long"), "first_event", "last_event", "share",
