@@ -227,3 +227,108 @@ def lexicon_roc(spark: SparkSession, data_dir: str) -> DataFrame:
         "threshold", "tpr", "fpr", F.lit(auc).cast("double").alias("auc"),
         ((j == F.lit(top["j"])) & (t == F.lit(top["t"]))).alias("best"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs whose result SQL can state exactly.
+
+CLEAN_POSTS_SQL = r"""
+WITH d AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY tweet_id) = 1),
+kept AS (SELECT * FROM d WHERE NOT regexp_matches(trim(message), '^RT([^\p{L}\p{N}_]|$)')),
+stripped AS (
+    SELECT tweet_id, user_handle, sentiment,
+           regexp_replace(regexp_replace(regexp_replace(message, '&[A-Za-z]+;|&#[0-9]+;', '', 'g'),
+                                         'https?://\S*', '', 'g'), '@\S*', '', 'g') AS t
+    FROM kept
+),
+tagged AS (
+    SELECT tweet_id, user_handle, sentiment,
+           array_to_string(list_transform(string_split(t, '#'), lambda p, i: CASE WHEN i = 1 THEN p ELSE
+               regexp_replace(regexp_extract(p, '^[\p{L}\p{N}]+'), '(\p{Ll})(\p{Lu})', '\1 \2', 'g')
+               || substr(p, length(regexp_extract(p, '^[\p{L}\p{N}]+')) + 1) END), '') AS t
+    FROM stripped
+),
+cleaned AS (
+    SELECT tweet_id, user_handle, sentiment,
+           trim(regexp_replace(lower(regexp_replace(t, '[^\p{L}\s]', ' ', 'g')), '\s+', ' ', 'g')) AS clean_text
+    FROM tagged
+)
+SELECT tweet_id, user_handle, sentiment, clean_text, length(clean_text)::INTEGER AS n_chars
+FROM cleaned WHERE length(clean_text) > 32
+"""
+
+ALL_TOKENS_SQL = f"""
+WITH c AS ({CLEAN_POSTS_SQL})
+SELECT tweet_id, sentiment, (u.pos - 1)::INTEGER AS position, u.token
+FROM c, LATERAL (SELECT unnest(string_split(clean_text, ' ')) AS token, generate_subscripts(string_split(clean_text, ' '), 1) AS pos) u
+"""
+
+POST_TOKENS_SQL = f"""
+WITH t AS ({ALL_TOKENS_SQL}),
+stop AS (SELECT token FROM t GROUP BY token ORDER BY count(*) DESC, token ASC LIMIT 25)
+SELECT tweet_id, position, token, sentiment FROM t WHERE token NOT IN (SELECT token FROM stop)
+"""
+
+HASHTAG_TERMS_SQL = r"""
+WITH d AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY tweet_id) = 1),
+tags AS (SELECT tweet_id, regexp_extract_all(message, '#([\p{L}\p{N}]+)', 1) AS tags FROM d)
+SELECT tweet_id, (u.i - 1)::INTEGER AS ordinal, u.tag,
+       string_split(lower(regexp_replace(u.tag, '(\p{Ll})(\p{Lu})', '\1 \2', 'g')), ' ') AS words
+FROM tags, LATERAL (SELECT unnest(tags) AS tag, generate_subscripts(tags, 1) AS i) u
+"""
+
+TERM_FREQUENCY_BY_SENTIMENT_SQL = f"""
+WITH t AS ({POST_TOKENS_SQL}),
+c AS (SELECT sentiment, token, count(*) AS count FROM t WHERE sentiment IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY sentiment ORDER BY count DESC, token ASC) AS rank FROM c)
+SELECT sentiment, rank::INTEGER AS rank, token, count::BIGINT AS count FROM r WHERE rank <= 20
+"""
+
+LEXICON_SENTIMENT_SQL = f"""
+WITH t AS ({POST_TOKENS_SQL}),
+m AS (SELECT tweet_id, count(*) AS matched, sum(value) AS total FROM t JOIN lexicon ON t.token = lexicon.word GROUP BY ALL)
+SELECT tweet_id, matched::BIGINT AS matched, total::BIGINT AS total, (total / matched)::DOUBLE AS score,
+       CASE WHEN total > 0 THEN 'positive' WHEN total < 0 THEN 'negative' ELSE 'neutral' END AS polarity
+FROM m
+"""
+
+POLARITY_SCORES_SQL = f"""
+WITH t AS ({ALL_TOKENS_SQL}),
+p AS (
+    SELECT tweet_id, count(*) AS n, count(*) FILTER (WHERE value > 0) AS npos, count(*) FILTER (WHERE value < 0) AS nneg,
+           coalesce(sum(value), 0)::DOUBLE AS s
+    FROM t LEFT JOIN lexicon ON t.token = lexicon.word GROUP BY tweet_id
+)
+SELECT tweet_id, npos / n AS pos, nneg / n AS neg, (n - npos - nneg) / n AS neu, s / sqrt(s * s + 15.0) AS compound
+FROM p
+"""
+
+DOCUMENT_TERM_MATRIX_SQL = f"""
+WITH pairs AS (SELECT DISTINCT tweet_id, token FROM ({POST_TOKENS_SQL})),
+df AS (SELECT token, count(*) AS df FROM pairs GROUP BY token HAVING count(*) >= 5)
+SELECT tweet_id, token, 1 AS present, df::BIGINT AS df FROM pairs JOIN df USING (token)
+"""
+
+STEM_CORPUS_SQL = f"""
+WITH c AS (SELECT token, count(*) AS token_count FROM ({POST_TOKENS_SQL}) GROUP BY token),
+s AS (
+    SELECT token, token_count,
+           CASE WHEN suffix(token, 'ing') AND length(token) - 3 >= 3 THEN substr(token, 1, length(token) - 3)
+                WHEN suffix(token, 'ed') AND length(token) - 2 >= 3 THEN substr(token, 1, length(token) - 2)
+                WHEN suffix(token, 'es') AND length(token) - 2 >= 3 THEN substr(token, 1, length(token) - 2)
+                WHEN suffix(token, 's') AND length(token) - 1 >= 3 THEN substr(token, 1, length(token) - 1)
+                WHEN suffix(token, 'th') AND length(token) - 2 >= 3 THEN substr(token, 1, length(token) - 2)
+                ELSE token END AS stem
+    FROM c
+)
+SELECT token, stem, token_count::BIGINT AS token_count, (sum(token_count) OVER (PARTITION BY stem))::BIGINT AS stem_count
+FROM s
+"""
+
+REPOST_COUNTS_SQL = """
+WITH d AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY tweet_id) = 1),
+r AS (SELECT retweet_of AS source_id, count(*) AS reposts, min(posted_at) AS first_repost, max(posted_at) AS last_repost
+      FROM d WHERE retweet_of IS NOT NULL GROUP BY ALL)
+SELECT source_id, reposts::BIGINT AS reposts, first_repost, last_repost,
+       source_id IN (SELECT tweet_id FROM d) AS source_present
+FROM r
+"""
