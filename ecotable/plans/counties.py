@@ -228,3 +228,16 @@ def county_geographic_forest(spark: SparkSession, data_dir: str, k: int = 50, tr
     scored = model.transform(rows).select("fips", TARGET, F.col("prediction").alias("global_prediction"))
     r2 = regression_metrics(scored, TARGET, "global_prediction").first()["r2"]
     return local.join(scored.drop(TARGET), "fips").withColumn("global_r2", F.lit(r2))
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs whose result SQL can state exactly.
+
+CLASS_BREAKS_SQL = """
+WITH r AS (SELECT fips, cancer_rate FROM counties WHERE cancer_rate IS NOT NULL AND NOT isnan(cancer_rate)),
+q AS (SELECT quantile_cont(cancer_rate, [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]) AS e FROM r),
+c AS (SELECT fips, cancer_rate, e,
+             1 + (cancer_rate > e[2])::INT + (cancer_rate > e[3])::INT + (cancer_rate > e[4])::INT
+               + (cancer_rate > e[5])::INT AS class
+      FROM r, q)
+SELECT fips, cancer_rate, class::INTEGER AS class, e[class] AS lower, e[class + 1] AS upper FROM c
+"""

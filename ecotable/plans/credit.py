@@ -420,3 +420,41 @@ def credit_ale(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     centre = F.sum(F.col("__acc") * F.col("n")).over(every) / F.sum("n").over(every)
     return full.select(F.col("bin").cast("int"), "upper_edge", F.col("n").cast("long"),
                        (F.col("__acc") - centre).alias("ale"))
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs whose result SQL can state exactly.
+
+CLEAN_APPLICANTS_SQL = """
+WITH n AS (
+    SELECT *, nullif(lower(trim(status)), '') AS st FROM applicants
+)
+SELECT applicant_id, (st = 'bad')::INTEGER AS bad, seniority, nullif(lower(trim(home)), '') AS home, time_months, age,
+       nullif(lower(trim(marital)), '') AS marital, nullif(lower(trim(records)), '') AS records,
+       nullif(lower(trim(job)), '') AS job, expenses,
+       CASE WHEN income < 99999999 THEN income END AS income, CASE WHEN assets < 99999999 THEN assets END AS assets,
+       CASE WHEN debt < 99999999 THEN debt END AS debt, amount, price
+FROM n WHERE st IS NOT NULL
+"""
+
+MISSING_PATTERNS_SQL = f"""
+WITH c AS ({CLEAN_APPLICANTS_SQL}),
+p AS (
+    SELECT list_filter([{", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in CLEAN_COLUMNS)}],
+                       lambda x: x IS NOT NULL) AS pattern
+    FROM c
+)
+SELECT pattern, len(pattern)::INTEGER AS n_missing, count(*)::BIGINT AS rows FROM p GROUP BY pattern
+"""
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH c AS ({CLEAN_APPLICANTS_SQL}),
+h AS (SELECT applicant_id, bad, ('0x' || substr(md5('42:' || applicant_id::VARCHAR), 1, 13))::BIGINT AS h FROM c),
+r AS (SELECT *, row_number() OVER (PARTITION BY bad ORDER BY h, applicant_id) AS r, count(*) OVER (PARTITION BY bad) AS n
+      FROM h)
+SELECT applicant_id, bad, CASE WHEN r <= (n * 75) // 100 THEN 'train' ELSE 'test' END AS split FROM r
+"""
+
+IMBALANCE_RATIO_SQL = f"""
+WITH s AS ({STRATIFIED_SPLIT_SQL}), c AS (SELECT bad, count(*) AS n FROM s WHERE split = 'train' GROUP BY bad)
+SELECT bad, n::BIGINT AS n, (min(n) OVER () / max(n) OVER ())::DOUBLE AS ratio FROM c
+"""

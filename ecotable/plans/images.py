@@ -371,3 +371,16 @@ def segmentation_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     mean_iou = iou.agg(F.avg("value").alias("value")).select(
         F.lit("mean_iou").alias("metric"), F.lit(None).cast("int").alias("class"), "value")
     return accuracy.unionByName(iou).unionByName(mean_iou)
+
+
+# Reference SQL (DuckDB, tables as views) for the jobs whose result SQL can state exactly.
+
+IMAGE_MASK_PAIRS_SQL = r"""
+WITH f AS (SELECT path, regexp_extract(regexp_extract(path, '[^/]*$'), '^(.*?)(\.[^.]*)?$', 1) AS stem FROM image_files),
+i AS (SELECT stem, path AS image_path FROM f WHERE starts_with(path, 'aerial/images/')),
+m AS (SELECT stem, path AS mask_path FROM f WHERE starts_with(path, 'aerial/masks/'))
+SELECT coalesce(i.stem, m.stem) AS stem, image_path, mask_path,
+       CASE WHEN image_path IS NOT NULL AND mask_path IS NOT NULL THEN 'paired'
+            WHEN image_path IS NOT NULL THEN 'image_only' ELSE 'mask_only' END AS status
+FROM i FULL OUTER JOIN m ON i.stem = m.stem
+"""
