@@ -106,13 +106,16 @@ def value_rank(
     the ranks.
     """
     groups = _cols(group_cols)
-    if not groups:
-        whole = value_rank(df.withColumn("__all", F.lit(0)), ["__all"], order_col, tie_col, rank_col, count_col, buckets)
-        return whole.drop("__all")
     cut = [i / buckets for i in range(1, buckets)]
-    edges = df.groupBy(*groups).agg(F.percentile_approx(F.col(order_col).cast("double"), cut, 10000).alias("__e"))
-    joined = df.join(edges, on=groups, how="inner")
     v = F.col(order_col).cast("double")
-    joined = joined.withColumn("__vb", F.size(F.filter("__e", lambda e: e < v))).drop("__e")
     order = [order_col] + ([tie_col] if tie_col else [])
+    if not groups:
+        # One set of bucket edges: a literal array, so no join is needed to attach it.
+        found = df.agg(F.percentile_approx(v, cut, 10000)).first()[0] or []
+        edges = F.array(*[F.lit(float(e)) for e in found]).cast("array<double>")
+        bucketed = df.withColumn("__vb", F.size(F.filter(edges, lambda e: e < v)))
+        return bucketed_rank(bucketed, None, order, F.col("__vb"), rank_col, count_col).drop("__vb")
+    edges = df.groupBy(*groups).agg(F.percentile_approx(v, cut, 10000).alias("__e"))
+    joined = df.join(edges, on=groups, how="inner")
+    joined = joined.withColumn("__vb", F.size(F.filter("__e", lambda e: e < v))).drop("__e")
     return bucketed_rank(joined, groups, order, F.col("__vb"), rank_col, count_col).drop("__vb")
