@@ -16,9 +16,13 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ecotable.session import ensure_checkpoint_dir
+
 INF = float("inf")
 
 
@@ -28,6 +32,42 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(sq)
 
 
+def _grid_axes(d: DataFrame, features: str, grid_dims: tuple[int, int] | None):
+    """Two column expressions (on ``features``) to grid on: chosen dimensions, or the projections on
+    the donors' first two principal directions.
+
+    Projection on orthonormal directions never lengthens a distance, so a
+    ring bound measured in grid coordinates stays a lower bound of the full
+    distance and the search stays exact.  Only the p x p cross-product matrix
+    reaches the driver.
+    """
+    if grid_dims is not None:
+        a, b = grid_dims
+        return (lambda c: c[a]), (lambda c: c[b])
+    first = d.select(F.size(features).alias("p")).first()
+    p = int(first["p"]) if first else 2
+    if p <= 2:
+        return (lambda c: c[0]), (lambda c: c[min(1, p - 1)])
+    cols = [F.col(features)[i].alias(f"__f{i}") for i in range(p)]
+    wide = d.select(*cols)
+    row = wide.agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"__f{i}").alias(f"s{i}") for i in range(p)],
+                   *[F.sum(F.col(f"__f{i}") * F.col(f"__f{j}")).alias(f"c{i}_{j}")
+                     for i in range(p) for j in range(i, p)]).first()
+    n = max(int(row["n"]), 1)
+    mean = np.array([float(row[f"s{i}"] or 0.0) for i in range(p)]) / n
+    cov = np.zeros((p, p))
+    for i in range(p):
+        for j in range(i, p):
+            cov[i, j] = cov[j, i] = float(row[f"c{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
+    _, vecs = np.linalg.eigh(cov)
+    u1, u2 = vecs[:, -1], vecs[:, -2]
+
+    def project(u):
+        return lambda c: sum((c[i] * F.lit(float(u[i])) for i in range(p)), F.lit(0.0))
+
+    return project(u1), project(u2)
+
+
 def _bin(edges: str, v: Column) -> Column:
     return F.size(F.filter(F.col(edges), lambda e: e <= v))
 
@@ -40,7 +80,7 @@ def knn_join(
     features: str,
     k: int,
     exclude_self: bool = False,
-    grid_dims: tuple[int, int] = (0, 1),
+    grid_dims: tuple[int, int] | None = None,
     donors_per_cell: int = 32,
 ) -> DataFrame:
     """The ``k`` nearest donors of each query: ``query_id, neighbour_id, distance, neighbour_rank``.
@@ -51,30 +91,34 @@ def knn_join(
     sides).
     """
     spark = queries.sparkSession
-    d0, d1 = grid_dims
+    ensure_checkpoint_dir(spark)
     q = queries.select(F.col(query_id).alias("__qid"), F.col(features).alias("__qf"))
-    d = donors.select(F.col(donor_id).alias("__did"), F.col(features).alias("__df"))
+    d = donors.select(F.col(donor_id).alias("__did"), F.col(features).alias("__df")).persist()
     n_donors = d.count()
     if n_donors == 0:
         return spark.createDataFrame([], "query_id long, neighbour_id long, distance double, neighbour_rank int")
     bins = max(1, int(math.sqrt(n_donors / donors_per_cell)))
+    ax, ay = _grid_axes(d, "__df", grid_dims)
+    q = q.withColumns({"__gx": ax(F.col("__qf")), "__gy": ay(F.col("__qf"))})
+    d = d.withColumns({"__gx": ax(F.col("__df")), "__gy": ay(F.col("__df"))})
     cut = [i / bins for i in range(1, bins)]
     edges_row = d.agg(
-        F.percentile_approx(F.col("__df")[d0], cut, 10000).alias("ex"),
-        F.percentile_approx(F.col("__df")[d1], cut, 10000).alias("ey"),
+        F.percentile_approx(F.col("__gx"), cut, 10000).alias("ex"),
+        F.percentile_approx(F.col("__gy"), cut, 10000).alias("ey"),
     ).first()
     ex = [float(v) for v in (edges_row["ex"] or [])]
     ey = [float(v) for v in (edges_row["ey"] or [])]
     # The grid spec is two literal arrays of at most sqrt(n / donors_per_cell) edges.
     grid = {"ex": F.array(*[F.lit(v) for v in ex]).cast("array<double>"),
             "ey": F.array(*[F.lit(v) for v in ey]).cast("array<double>")}
+    # Both sides are read by every search round: checkpoint them once, which also cuts their lineage.
     d = d.withColumns(grid).select(
-        "__did", "__df", _bin("ex", F.col("__df")[d0]).alias("__cx"), _bin("ey", F.col("__df")[d1]).alias("__cy")
-    ).persist()
+        "__did", "__df", _bin("ex", F.col("__gx")).alias("__cx"), _bin("ey", F.col("__gy")).alias("__cy")
+    ).checkpoint()
     q = q.withColumns(grid).select(
-        "__qid", "__qf", "ex", "ey",
-        _bin("ex", F.col("__qf")[d0]).alias("__qx"), _bin("ey", F.col("__qf")[d1]).alias("__qy"),
-    )
+        "__qid", "__qf", "__gx", "__gy", "ex", "ey",
+        _bin("ex", F.col("__gx")).alias("__qx"), _bin("ey", F.col("__gy")).alias("__qy"),
+    ).checkpoint()
     n_edges = len(ex)
 
     def edge(arr: str, idx: Column, low: bool) -> Column:
@@ -101,7 +145,8 @@ def knn_join(
         cand = cand.select("__qid", "__did", euclidean(F.col("__qf"), F.col("__df")).alias("distance"))
         w = Window.partitionBy("__qid").orderBy("distance", "__did")
         top = cand.withColumn("neighbour_rank", F.row_number().over(w)).where(F.col("neighbour_rank") <= k)
-        top = top.persist()
+        # Each round's tables are checkpointed so the next round's plan does not carry the previous ones.
+        top = top.checkpoint()
         if full:
             results.append(top)
             break
@@ -109,22 +154,22 @@ def knn_join(
         bound_q = pending.select(
             "__qid",
             F.least(
-                F.col("__qf")[d0] - edge("ex", F.col("__qx") - radius, True),
-                edge("ex", F.col("__qx") + radius, False) - F.col("__qf")[d0],
-                F.col("__qf")[d1] - edge("ey", F.col("__qy") - radius, True),
-                edge("ey", F.col("__qy") + radius, False) - F.col("__qf")[d1],
+                F.col("__gx") - edge("ex", F.col("__qx") - radius, True),
+                edge("ex", F.col("__qx") + radius, False) - F.col("__gx"),
+                F.col("__gy") - edge("ey", F.col("__qy") - radius, True),
+                edge("ey", F.col("__qy") + radius, False) - F.col("__gy"),
             ).alias("__bound"),
         )
         stats = top.groupBy("__qid").agg(F.max("distance").alias("__kth"), F.count(F.lit(1)).alias("__got"))
         status = bound_q.join(stats, on="__qid", how="left").withColumn(
             "__done", (F.col("__got") >= k) & (F.col("__kth") < F.col("__bound"))
-        ).persist()
+        ).checkpoint()
         done_ids = status.where(F.col("__done")).select("__qid")
         results.append(top.join(done_ids, on="__qid", how="left_semi"))
         open_ids = status.where(~F.col("__done") | F.col("__done").isNull()).select("__qid")
         if open_ids.limit(1).count() == 0:
             break
-        pending = pending.join(open_ids, on="__qid", how="left_semi").persist()
+        pending = pending.join(open_ids, on="__qid", how="left_semi").checkpoint()
         radius *= 2
     out = results[0]
     for r in results[1:]:

@@ -294,3 +294,18 @@ def test_basis_candidates_cover_every_centre_in_range(spark, m):
                 if d < r:
                     want.add((i, ci, cj))
     assert {(o["id"], o["centre_i"], o["centre_j"]) for o in out} == want
+
+
+def test_knn_join_in_more_dimensions_matches_brute_force(spark):
+    rng = np.random.default_rng(12)
+    pts = rng.normal(size=(400, 6)) * [3, 1, 1, 0.5, 0.5, 0.2]
+    q = pts[:60]
+    donors = spark.createDataFrame([(i, [float(v) for v in r]) for i, r in enumerate(pts)], "id long, f array<double>")
+    queries = spark.createDataFrame([(i, [float(v) for v in r]) for i, r in enumerate(q)], "id long, f array<double>")
+    got = {}
+    for r in knn_join(queries, donors, "id", "id", "f", 4).collect():
+        got.setdefault(r["query_id"], []).append((r["neighbour_rank"], r["neighbour_id"]))
+    for i in range(60):
+        d = np.sqrt(((pts - q[i]) ** 2).sum(axis=1))
+        want = [j for _, j in sorted((d[j], j) for j in range(400))[:4]]
+        assert [j for _, j in sorted(got[i])] == want
