@@ -27,9 +27,10 @@ def forest_pipeline(features: Sequence[str], label: str, trees: int, mtry, min_n
     """Assembler plus a random forest with every size setting explicit."""
     strategy = str(mtry) if not isinstance(mtry, str) else mtry
     cls = RandomForestRegressor if regression else RandomForestClassifier
+    # A larger node budget per pass and cached node ids let deep forests grow in fewer passes over the data.
     kwargs = dict(featuresCol="__fv", labelCol=label, numTrees=trees, maxDepth=depth, maxBins=32,
                   featureSubsetStrategy=strategy, minInstancesPerNode=min_node, seed=seed,
-                  subsamplingRate=subsample)
+                  subsamplingRate=subsample, maxMemoryInMB=1024, cacheNodeIds=True)
     if weight_col:
         kwargs["weightCol"] = weight_col
     return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="__fv", handleInvalid="keep"),
