@@ -12,14 +12,15 @@ from ecotable.llm.rolling import BYTE_CODES, batches, mix, span_hashes, text_byt
 BATCH_BYTES = 2_000_000
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
+MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])  # white space and ASCII punctuation
 LOWER_CODES = BYTE_CODES.copy()
 LOWER_CODES[65:91] = BYTE_CODES[97:123]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word, A-Z in lower case, and the number of words before each text; words are cut at ASCII white space."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, A-Z in lower case, and the number of words before each text; ``between`` marks the bytes that part words."""
     ink = np.zeros(len(data) + 2, bool)
-    ink[1:-1] = ~WHITE[data]
+    ink[1:-1] = ~between[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     start = np.flatnonzero(ink[1:-1] & (~ink[:-2] | edge[:-1]))
