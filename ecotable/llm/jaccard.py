@@ -199,7 +199,7 @@ def similar_texts(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
 
     near = saved(near.toDF("id", "cluster"), "clusters")
     sizes = near.groupBy("cluster").agg(F.count("*").alias("size"))
-    held = _in_blocks(near.join(sizes, "cluster"), "size", CLUSTER_BLOCK).join(docs.select("id", "text"), "id")
+    held = _in_blocks(near.join(sizes, "cluster"), "size", CLUSTER_BLOCK).join(docs.select("id", "text").hint("merge"), "id")
     linked = components(map_groups(held, ["cluster", "low", "high"], _verified(words, percent), "a long, b long", 2000))
 
     group = first.join(linked.toDF("id", "component"), "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
