@@ -34,14 +34,15 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     model = fit(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    known = identified(_texts(docs), model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
-    return docs.join(saved(known.select(F.col("id").alias("doc_id")), "known-language"), "doc_id", "left_semi").select(docs.columns)
+    rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
+    known = identified(docs.select("text", rest), model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    return known.select(*["text" if c == "text" else f"rest.{c}" for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group whose sets of five-word shingles are similar by 0.8 or more."""
     first = similar_texts(_texts(docs), words=5, percent=80).where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return docs.hint("merge").join(first, "doc_id", "left_semi").select(docs.columns)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     cut = without_repeats(_texts(docs)).where(F.size("spans") > 0).select(F.col("id").alias("doc_id"), F.col("kept"))
     rest = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
-    out = docs.join(cut, "doc_id", "left").withColumn("text", rest).where(F.col("text").rlike(r"\S"))
+    out = docs.hint("merge").join(cut, "doc_id", "left").withColumn("text", rest).where(F.col("text").rlike(r"\S"))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
