@@ -16,6 +16,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ecotable.llm.tables import saved
+
 MENTIONS = r"(?i)licen[sc]e|copyright|rights reserved|public domain|free software|permission is hereby|redistribution and use"
 LICENSE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 TOKEN = r"[a-z]+|[0-9]+"
@@ -54,6 +56,7 @@ def stated_licenses(files: DataFrame, templates: dict[str, list[str]], threshold
     tokens = passages.select("path", "passage", F.explode(F.regexp_extract_all(F.lower("words"), F.lit(f"({TOKEN})"))).alias("token"))
     counted = tokens.groupBy("path", "passage", "token").agg(F.count("*").alias("n"))
     counted = counted.withColumn("weight_here", F.col("n") * F.coalesce(idf[F.col("token")], F.lit(unseen)))
+    counted = saved(counted, "license-tokens")
     norms = counted.groupBy("path", "passage").agg(F.sqrt(F.sum(F.col("weight_here") ** 2)).alias("norm"))
     scores = counted.join(vectors, "token").groupBy("path", "passage", "license", "statement").agg(F.sum(F.col("weight_here") * F.col("weight")).alias("dot"))
     scores = scores.join(norms, ["path", "passage"]).withColumn("score", F.round(F.col("dot") / F.col("norm"), 9)).where(F.col("score") >= threshold)
@@ -69,7 +72,7 @@ def file_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     the nearest folder above, and null where there is neither.  Null and empty
     texts state nothing.  A file with a null path can only state its own.
     """
-    stated = stated_licenses(files, templates or license_templates(), threshold)
+    stated = saved(stated_licenses(files, templates or license_templates(), threshold), "stated-licenses")
     folder = F.regexp_replace("path", "[^/]*$", "")
     own = files.select("path", folder.alias("folder")).join(stated, "path", "left")
 
