@@ -188,7 +188,7 @@ def decode(df: DataFrame, content_col: str, keep: Sequence[str]) -> DataFrame:
                     err.append(None), data.append(px.tobytes())
                 except Exception as e:  # any failure to decode marks the file bad
                     ok.append(False), h.append(None), w.append(None), c.append(None)
-                    err.append(f"{type(e).__name__}: {e}"[:200]), data.append(None)
+                    err.append(f"{type(e).__name__}: {e}"), data.append(None)
             out["ok"] = ok
             out["width"] = pd.array(w, dtype="Int32")
             out["height"] = pd.array(h, dtype="Int32")

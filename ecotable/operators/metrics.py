@@ -77,6 +77,24 @@ def binary_metrics(df: DataFrame, truth: str, predicted: str, positive=1, by: Se
     )
 
 
+def running_sums(df: DataFrame, order: str, sums: dict[str, str], by: Sequence[str] = (), rows: int = 100_000) -> DataFrame:
+    """Add running totals of the columns ``sums`` (source: name) in the order of the distinct values of ``order``.
+
+    Quantiles cut the order into ranges of about ``rows`` rows; a window runs
+    inside each range, and the totals of the ranges before are added.
+    """
+    parts = max(2, -(-df.count() // rows))
+    cuts = df.agg(F.percentile_approx(order, [i / parts for i in range(1, parts)], 100 * parts)).first()[0] or []
+    edges = F.array(*[F.lit(c) for c in sorted(set(cuts))]) if cuts else F.array().cast("array<double>")
+    ranged = df.withColumn("__range", F.size(F.filter(edges, lambda e: e < F.col(order))))
+    inside = Window.partitionBy(*by, "__range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*by, "__range").agg(*[F.sum(c).alias(f"__{c}") for c in sums]).select(
+        *by, "__range", *[F.coalesce(F.sum(f"__{c}").over(before), F.lit(0)).alias(f"__{c}") for c in sums])
+    out = ranged.withColumns({name: F.sum(c).over(inside) for c, name in sums.items()}).join(totals, [*by, "__range"])
+    return out.withColumns({name: F.col(name) + F.col(f"__{c}") for c, name in sums.items()}).drop("__range", *[f"__{c}" for c in sums])
+
+
 def roc_auc(df: DataFrame, truth: str, score: str, positive=1, by: Sequence[str] | None = None) -> DataFrame:
     """Exact ROC AUC with tied scores counting half (Mann-Whitney form).
 
@@ -88,8 +106,7 @@ def roc_auc(df: DataFrame, truth: str, score: str, positive=1, by: Sequence[str]
     per_score = df.groupBy(*by, F.col(score).alias("__s")).agg(
         F.sum(pos).alias("__p"), F.sum(F.lit(1) - pos).alias("__q")
     )
-    below = Window.partitionBy(*by).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-    per_score = per_score.withColumn("__neg_below", F.coalesce(F.sum("__q").over(below), F.lit(0)))
+    per_score = running_sums(per_score, "__s", {"__q": "__neg_to"}, by).withColumn("__neg_below", F.col("__neg_to") - F.col("__q"))
     agg = per_score.groupBy(*by).agg(
         F.sum(F.col("__p") * (F.col("__neg_below") + 0.5 * F.col("__q"))).alias("__u"),
         F.sum("__p").alias("__np"), F.sum("__q").alias("__nq"),
@@ -110,13 +127,10 @@ def roc_curve(df: DataFrame, truth: str, score: str, positive=1) -> DataFrame:
     """TPR and FPR at every distinct threshold t (score >= t), plus the origin with threshold NULL."""
     pos = (F.col(truth) == F.lit(positive)).cast("long")
     per = df.groupBy(F.col(score).alias("threshold")).agg(F.sum(pos).alias("p"), F.sum(1 - pos).alias("q"))
-    at_or_above = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
-    totals = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    curve = per.select(
-        "threshold",
-        F.try_divide(F.sum("p").over(at_or_above).cast("double"), F.sum("p").over(totals).cast("double")).alias("tpr"),
-        F.try_divide(F.sum("q").over(at_or_above).cast("double"), F.sum("q").over(totals).cast("double")).alias("fpr"),
-    )
+    total = per.agg(F.sum("p").alias("p"), F.sum("q").alias("q")).first()
+    curve = running_sums(per.withColumn("__down", -F.col("threshold")), "__down", {"p": "tp", "q": "fp"}).select(
+        "threshold", F.try_divide(F.col("tp").cast("double"), F.lit(total["p"]).cast("double")).alias("tpr"),
+        F.try_divide(F.col("fp").cast("double"), F.lit(total["q"]).cast("double")).alias("fpr"))
     origin = df.sparkSession.createDataFrame([(None, 0.0, 0.0)], "threshold double, tpr double, fpr double")
     return curve.select(F.col("threshold").cast("double"), "tpr", "fpr").unionByName(origin)
 

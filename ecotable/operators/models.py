@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PARALLEL_FITS = 8
-ROWS_PER_PARTITION = 200_000
 
 
 def forest_pipeline(features: Sequence[str], label: str, trees: int, mtry, min_node: int = 1, depth: int = 10,
@@ -44,18 +43,13 @@ def positive_probability(model: PipelineModel, df: DataFrame, out_col: str = "p"
                                                                                "probability", "prediction")
 
 
-def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Persist ``df`` with about ``rows_per_partition`` rows per partition, for data that many fits reuse.
+def reused(df: DataFrame, key: str) -> DataFrame:
+    """Persist ``df`` for many fits, dealt by ``key`` and sorted by it.
 
-    Tree fits run one job per level; on many small partitions the task
-    overhead dominates, on few huge ones the executors sit idle.  The count
-    is taken once and the persisted copy serves every fit.
+    MLlib samples by partition, so a fixed layout gives the same model in every run.
     """
-    n = df.count()
-    parts = max(1, -(-n // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    sized = df.coalesce(parts) if parts < current else df.repartition(parts)
-    return sized.persist()
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).sortWithinPartitions(key).persist()
 
 
 def run_parallel(tasks: list, workers: int = PARALLEL_FITS) -> list:

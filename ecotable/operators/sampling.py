@@ -67,8 +67,11 @@ def smote(
     big = max(counts.values())
     spark = df.sparkSession
     schema = "synthetic_id bigint, parent_id bigint, neighbour_id bigint, u double, features array<double>"
-    if m < 2 or big == m:
+    if big == m:
         return spark.createDataFrame([], schema)
+    if m < 2:
+        raise ValueError(f"class {minority!r} needs at least two rows to interpolate between")
+    k = min(k, m - 1)
     minor = df.where(F.col(label) == F.lit(minority)).select(key, features)
     ranked = hash_rank(minor, None, rank_seed, key, key, "__r")
     nn = knn_join(minor, minor, key, key, features, k, exclude_self=True)

@@ -16,7 +16,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecotable.operators.joins import bounded_broadcast
 
 # HTML character references: named (&amp;) or decimal (&#39;).
 ENTITY_PATTERN = r"&[A-Za-z]+;|&#[0-9]+;"
@@ -113,7 +112,7 @@ def commonest_tokens(tokens: DataFrame, n: int, token_col: str = "token") -> Dat
 def remove_stopwords(tokens: DataFrame, stop: DataFrame, token_col: str = "token") -> DataFrame:
     """Anti-join against a stop list (broadcast behind a row-count check)."""
     stop_words = stop.select(F.col(token_col).alias("__stop")).distinct()
-    return tokens.join(bounded_broadcast(stop_words), F.col(token_col) == F.col("__stop"), "left_anti")
+    return tokens.join(stop_words, F.col(token_col) == F.col("__stop"), "left_anti")
 
 
 def suffix_stem(token: Column, suffixes: Sequence[str] = STEM_SUFFIXES, min_stem: int = 3) -> Column:

@@ -231,7 +231,7 @@ def _fold_metrics(scored: DataFrame, by: list[str]) -> DataFrame:
 
 def habitat_model_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Spatial-block cross-validation of a forest grid by AUC; the best configuration is refitted and saved."""
-    data = models.right_sized(training_points(spark, data_dir).withColumn("pa_d", F.col("pa").cast("double")))
+    data = models.reused(training_points(spark, data_dir).withColumn("pa_d", F.col("pa").cast("double")), "gbifid")
     folds = [r["fold"] for r in data.select("fold").distinct().collect()]
 
     def task(cfg, f):
@@ -258,14 +258,14 @@ def habitat_model_tuning(spark: SparkSession, data_dir: str, output_dir: str | N
              for r in mean.where(F.col("metric") == "auc").collect()}
     best = min(means, key=lambda c: (-(means[c] if means[c] is not None else -1.0), c[0], c[1], -c[2]))
     final = models.forest_pipeline(BIO, "pa_d", best[0], best[1], best[2], FOREST_DEPTH, seed=42).fit(data)
-    final.write().overwrite().save(output_path(spark, "habitat_forest_best", output_dir))
+    final.write().save(output_path(spark, "habitat_forest_best", output_dir))
     is_best = (F.col("trees") == best[0]) & (F.col("mtry") == best[1]) & (F.col("min_node") == best[2])
     return allrows.withColumn("best", is_best).select("trees", "mtry", "min_node", "fold", "metric", "value", "best")
 
 
 def suitability(spark: SparkSession, data_dir: str, trees: int = 300) -> tuple[DataFrame, float]:
     """Score every cell of both scenarios; the threshold is Youden's J on out-of-fold scores."""
-    data = models.right_sized(training_points(spark, data_dir).withColumn("pa_d", F.col("pa").cast("double")))
+    data = models.reused(training_points(spark, data_dir).withColumn("pa_d", F.col("pa").cast("double")), "gbifid")
     folds = [r["fold"] for r in data.select("fold").distinct().collect()]
 
     def oof(f):

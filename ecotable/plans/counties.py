@@ -123,113 +123,6 @@ def county_class_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
                         upper.alias("upper"))
 
 
-def local_forest_kernel(features: list[str], target: str, trees: int, depth: int, min_node: int, seed: int):
-    """A function fitting a small bagged regression forest to one pandas group (one focal county).
-
-    It returns the focal county's prediction, the out-of-bag R^2 and the
-    out-of-bag permutation importance of each feature.  Built here so it
-    ships to the Python workers by value.
-    """
-    import numpy as np
-    import pandas as pd
-
-    mtry = max(1, len(features) // 3)
-
-    def grow(x, y, rng, level):
-        if level >= depth or len(y) < 2 * min_node or np.all(y == y[0]):
-            return float(y.mean())
-        best = None
-        for j in rng.choice(x.shape[1], mtry, replace=False):
-            order = np.argsort(x[:, j], kind="stable")
-            xs, ys = x[order, j], y[order]
-            csum, total, n = np.cumsum(ys), ys.sum(), len(ys)
-            csq, total_sq = np.cumsum(ys * ys), (ys * ys).sum()
-            for i in range(min_node, n - min_node + 1):
-                if i >= n or xs[i - 1] == xs[i]:
-                    continue
-                left = csq[i - 1] - csum[i - 1] ** 2 / i
-                right = (total_sq - csq[i - 1]) - (total - csum[i - 1]) ** 2 / (n - i)
-                if best is None or left + right < best[0]:
-                    best = (left + right, j, (xs[i - 1] + xs[i]) / 2)
-        if best is None:
-            return float(y.mean())
-        _, j, cut = best
-        go_left = x[:, j] <= cut
-        return (j, cut, grow(x[go_left], y[go_left], rng, level + 1), grow(x[~go_left], y[~go_left], rng, level + 1))
-
-    def predict(node, x):
-        out = np.empty(len(x))
-        for r in range(len(x)):
-            cur = node
-            while isinstance(cur, tuple):
-                cur = cur[2] if x[r, cur[0]] <= cur[1] else cur[3]
-            out[r] = cur
-        return out
-
-    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        rng = np.random.default_rng(seed + int(pdf["focal"].iloc[0]) % 100_000)
-        x = pdf[features].to_numpy(dtype=float)
-        y = pdf[target].to_numpy(dtype=float)
-        focal = x[pdf["is_focal"].to_numpy(dtype=bool)][:1]
-        n = len(y)
-        oob_sum, oob_cnt = np.zeros(n), np.zeros(n)
-        perm_sum = np.zeros((len(features), n))
-        focal_pred = []
-        for _ in range(trees):
-            idx = rng.integers(0, n, n)
-            oob = np.setdiff1d(np.arange(n), idx)
-            tree = grow(x[idx], y[idx], rng, 0)
-            focal_pred.append(predict(tree, focal)[0] if len(focal) else np.nan)
-            if len(oob):
-                oob_sum[oob] += predict(tree, x[oob])
-                oob_cnt[oob] += 1
-                for j in range(len(features)):
-                    xp = x[oob].copy()
-                    xp[:, j] = rng.permutation(xp[:, j])
-                    perm_sum[j, oob] += predict(tree, xp)
-        seen = oob_cnt > 0
-        sst = ((y[seen] - y[seen].mean()) ** 2).sum()
-        mse = ((y[seen] - oob_sum[seen] / oob_cnt[seen]) ** 2).mean() if seen.any() else np.nan
-        r2 = 1 - ((y[seen] - oob_sum[seen] / oob_cnt[seen]) ** 2).sum() / sst if seen.any() and sst > 0 else np.nan
-        imps = [((y[seen] - perm_sum[j, seen] / oob_cnt[seen]) ** 2).mean() - mse if seen.any() else np.nan
-                for j in range(len(features))]
-        row = {"fips": int(pdf["focal"].iloc[0]), "neighbours": n, "local_prediction": float(np.mean(focal_pred)),
-               "local_oob_r2": float(r2)}
-        row.update({f"importance_{f}": float(v) for f, v in zip(features, imps)})
-        return pd.DataFrame([row])
-
-    return fit_group
-
-
-def county_geographic_forest(spark: SparkSession, data_dir: str, k: int = 50, trees: int = 50, depth: int = 4,
-                             min_node: int = 3, global_trees: int = 200) -> DataFrame:
-    """Per county, a local forest on its ``k`` nearest complete counties, next to one global forest.
-
-    Neighbours come from the exact kNN join on (x, y); each focal county's
-    group holds exactly ``k`` rows, so the per-group fit in ``applyInPandas``
-    is bounded whatever the number of counties.  Columns: the local
-    prediction at the county, the local out-of-bag R^2 and permutation
-    importances, and the global forest's prediction and training R^2 for
-    comparison.
-    """
-    from ecotable.operators.neighbors import knn_join
-
-    rows = complete_counties(spark, data_dir).select("fips", "x", "y", TARGET, *PREDICTORS).persist()
-    pts = rows.select("fips", F.array(F.col("x"), F.col("y")).alias("xy"))
-    near = knn_join(pts, pts, "fips", "fips", "xy", k)
-    groups = near.select(F.col("query_id").alias("focal"), F.col("neighbour_id").alias("fips")).join(rows, "fips")
-    groups = groups.withColumn("is_focal", F.col("fips") == F.col("focal"))
-    kernel = local_forest_kernel(PREDICTORS, TARGET, trees, depth, min_node, seed=42)
-    schema = ("fips bigint, neighbours int, local_prediction double, local_oob_r2 double, "
-              + ", ".join(f"importance_{f} double" for f in PREDICTORS))
-    local = groups.groupBy("focal").applyInPandas(kernel, schema)
-    model = models.forest_pipeline(PREDICTORS, TARGET, global_trees, "onethird", min_node=5, depth=8,
-                                   regression=True).fit(rows)
-    scored = model.transform(rows).select("fips", TARGET, F.col("prediction").alias("global_prediction"))
-    r2 = regression_metrics(scored, TARGET, "global_prediction").first()["r2"]
-    return local.join(scored.drop(TARGET), "fips").withColumn("global_r2", F.lit(r2))
-
-
 # Reference SQL (DuckDB, tables as views) for the jobs whose result SQL can state exactly.
 
 CLASS_BREAKS_SQL = """

@@ -138,7 +138,7 @@ def imputed_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, impute
 def credit_impute_simple(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Training means and modes filled into train and test; the fill values are saved."""
     filled, model = imputed_table(spark, data_dir)
-    model.write().overwrite().save(output_path(spark, "credit_simple_imputer", output_dir))
+    model.write().save(output_path(spark, "credit_simple_imputer", output_dir))
     return filled.select("applicant_id", "split", *IMPUTE_NUMERIC, *IMPUTE_CATEGORICAL)
 
 
@@ -190,9 +190,9 @@ class CreditFeatures:
         return self.imputer.transform(clean_df).withColumn("features", self.vector())
 
     def save(self, path: str) -> None:
-        self.imputer.write().overwrite().save(f"{path}/imputer")
-        self.scaler.write().overwrite().save(f"{path}/scaler")
-        self.dummies.write().overwrite().save(f"{path}/dummies")
+        self.imputer.write().save(f"{path}/imputer")
+        self.scaler.write().save(f"{path}/scaler")
+        self.dummies.write().save(f"{path}/dummies")
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CreditFeatures]:
@@ -270,9 +270,15 @@ class CreditLogit:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
 
 
+RIDGE = 1e-8
+
+
 def fit_logit(train_features: DataFrame, feats: CreditFeatures) -> CreditLogit:
-    """Maximum likelihood with an intercept and no penalty (MLlib L-BFGS, tight tolerance)."""
-    lr = LogisticRegression(featuresCol="fv", labelCol="label", regParam=0.0, elasticNetParam=0.0,
+    """Maximum likelihood with an intercept (MLlib L-BFGS, tight tolerance).
+
+    The tiny ridge gives separable classes a maximum too; elsewhere it does not show.
+    """
+    lr = LogisticRegression(featuresCol="fv", labelCol="label", regParam=RIDGE, elasticNetParam=0.0,
                             maxIter=1000, tol=1e-12, standardization=True)
     data = train_features.select(array_to_vector("features").alias("fv"), F.col("bad").cast("double").alias("label"))
     model = Pipeline(stages=[lr]).fit(data)
@@ -300,7 +306,7 @@ def credit_logistic_model(spark: SparkSession, data_dir: str, output_dir: str |
     coef = spark.createDataFrame(list(zip(names, values)), "term string, estimate double")
     write_table(coef, output_path(spark, "credit_logit_coefficients", output_dir))
     path = output_path(spark, "credit_logit_pipeline", output_dir)
-    model.pipeline.write().overwrite().save(path)
+    model.pipeline.write().save(path)
     reloaded = PipelineModel.load(path)
     return score_with_pipeline(reloaded, table.where(F.col("split") == "test"))
 

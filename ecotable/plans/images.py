@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecotable.operators import image, metrics
@@ -30,7 +30,6 @@ SIZE = 32
 TILE = 16
 MASK_CLASSES = 6
 SPLIT_SEED = 42
-MAX_CLASSES = 10_000  # class names are collected to number them; there is one per folder
 HIDDEN_UNITS = 64
 
 
@@ -49,22 +48,20 @@ def landcover_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_labels(classes: DataFrame) -> dict[str, int]:
-    names = sorted(r["class"] for r in classes.select("class").distinct().limit(MAX_CLASSES + 1).collect())
-    if len(names) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} classes")
-    return {name: i for i, name in enumerate(names)}
+    """Number of each class in a classifier, which has an output for each of them."""
+    return {r["class"]: r["label"] for r in numbered_classes(classes).collect()}
 
 
-def with_labels(df: DataFrame, labels: dict[str, int]) -> DataFrame:
-    mapping = F.create_map(*[x for name, i in labels.items() for x in (F.lit(name), F.lit(i))])
-    return df.withColumn("label", mapping[F.col("class")].cast("int"))
+def numbered_classes(classes: DataFrame) -> DataFrame:
+    """Distinct classes numbered from 0 in the order of their names."""
+    return classes.select("class").distinct().withColumn("label", F.row_number().over(Window.orderBy("class")) - 1)
 
 
 def decoded_landcover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every land-cover file decoded: ok flag, header sizes, raw pixels, class and label."""
     lc = landcover_files(spark, data_dir)
     decoded = image.decode(lc, "content", ["path", "class"])
-    return with_labels(decoded, class_labels(lc))
+    return decoded.join(numbered_classes(lc), "class", "left").select(*decoded.columns, "label")
 
 
 def good_landcover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +231,7 @@ def landcover_classifier(spark: SparkSession, data_dir: str, output_dir: str | N
     data, labels = classifier_data(spark, data_dir)
     model = fit_head(data.where(F.col("split") == "train"), len(labels))
     path = output_path(spark, "landcover_head", output_dir)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     names = F.create_map(*[x for name, i in labels.items() for x in (F.lit(float(i)), F.lit(name))])
     scored = PipelineModel.load(path).transform(data.where(F.col("split") == "test"))
     report = scored.select(F.col("class").alias("truth"), names[F.col("prediction")].alias("predicted"))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecotable.operators import metrics, text
-from ecotable.operators.joins import bounded_broadcast
 from ecotable.operators.splits import stratified_split
 from ecotable.session import output_path
 from ecotable.sources import read_table, write_table
@@ -82,7 +81,7 @@ def term_frequency_by_sentiment(spark: SparkSession, data_dir: str, top: int = 2
 
 
 def lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bounded_broadcast(read_table(spark, data_dir, "lexicon"))
+    return read_table(spark, data_dir, "lexicon")
 
 
 def scores_from(token_rows: DataFrame, lex: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def polarity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean word vector of every clean post (50 zeros and n_known 0 when no word is known)."""
-    vectors = bounded_broadcast(read_table(spark, data_dir, "word_vectors"))
+    vectors = read_table(spark, data_dir, "word_vectors")
     matched = tokens(spark, data_dir).join(vectors, F.col("token") == F.col("word"), "inner")
     means = text.mean_vectors(matched, ["tweet_id"], "vector", "n_known", "embedding")
     posts = clean_posts(spark, data_dir).select("tweet_id", "sentiment")
@@ -154,7 +153,7 @@ def word_vector_correlation(spark: SparkSession, data_dir: str, top: int = 50) -
     The pair table has top * (top - 1) / 2 rows whatever the corpus size.
     """
     vectors = read_table(spark, data_dir, "word_vectors")
-    vocabulary = bounded_broadcast(vectors.select("word"))
+    vocabulary = vectors.select("word")
     known = tokens(spark, data_dir).join(vocabulary, F.col("token") == F.col("word"), "left_semi")
     words = text.commonest_tokens(known, top).join(vectors, F.col("token") == F.col("word")).select("word", "vector")
     a = words.select(F.col("word").alias("word_a"), F.col("vector").alias("va"))
@@ -200,7 +199,7 @@ def sentiment_text_classifier(spark: SparkSession, data_dir: str, output_dir: st
                                     maxBins=32, featureSubsetStrategy="sqrt", seed=42)
     fitted = Pipeline(stages=[forest]).fit(data.where(F.col("split") == "train"))
     path = output_path(spark, "sentiment_forest", output_dir)
-    fitted.write().overwrite().save(path)
+    fitted.write().save(path)
     model = PipelineModel.load(path)
     scored = model.transform(data.where(F.col("split") == "test"))
     prob = vector_to_array("probability")

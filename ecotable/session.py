@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -37,12 +38,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ecota
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
-    It is ``spark.checkpoint.dir`` when set.  Otherwise one private folder per
-    process is created and used for the rest of the run.
+    It is ``spark.checkpoint.dir`` when set, else the folder given to
+    ``setCheckpointDir``.  A local session without either gets one private
+    folder per process; a cluster has no such folder and fails.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     if "dir" not in _LOCAL_FALLBACK:
         _LOCAL_FALLBACK["dir"] = tempfile.mkdtemp(prefix="ecotable-")
     return _LOCAL_FALLBACK["dir"]
@@ -60,6 +64,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
-    """Path of a written table: under ``output_dir`` if given, else the shared folder."""
-    base = output_dir.rstrip("/") if output_dir else shared_dir(spark) + "/tables"
-    return f"{base}/{name}"
+    """Path of a written table: under ``output_dir`` if given, else a new folder for each call in the shared folder."""
+    if output_dir:
+        return f"{output_dir.rstrip('/')}/{name}"
+    return f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}/{name}"

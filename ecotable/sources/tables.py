@@ -173,9 +173,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists"
 ) -> DataFrame:
-    """Write ``df`` as Parquet (overwrite, so reruns give the same table) and read it back.
+    """Write ``df`` as Parquet to a new folder and read it back; an existing folder is left alone and fails.
 
     Reading back cuts the lineage: later steps scan the written files instead
     of recomputing the plan, and a lost executor only costs a file re-read.
@@ -184,6 +184,4 @@ def write_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    back = df.sparkSession.read.parquet(path)
-    # Partition columns come back last and with inferred types; restore both.
-    return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

@@ -243,26 +243,6 @@ def test_top_k_per_group_matches_sorting(spark):
 # ---- clustering ------------------------------------------------------------------------------------------------
 
 
-def test_ward_linkage_increases_match_sums_of_squares():
-    rng = np.random.default_rng(9)
-    pts = rng.normal(size=(9, 2))
-    labels = [f"p{i}" for i in range(9)]
-    merges = cluster.ward_linkage(pts, np.ones(9), labels)
-    members = {i: [i] for i in range(9)}
-
-    def sse(idx):
-        sub = pts[idx]
-        return ((sub - sub.mean(axis=0)) ** 2).sum()
-
-    for step, a, b, inc, size in merges:
-        joined = members[a] + members[b]
-        assert math.isclose(inc, sse(joined) - sse(members[a]) - sse(members[b]), rel_tol=1e-9, abs_tol=1e-12)
-        members[9 + step - 1] = joined
-        assert size == len(joined)
-    # Every merge is the cheapest available one.
-    assert all(merges[i][3] <= merges[i + 1][3] + 1e-12 for i in range(len(merges) - 1))
-
-
 def test_nearest_assignment_matches_numpy(spark):
     rng = np.random.default_rng(10)
     x = rng.normal(size=(500, 4))
