@@ -50,9 +50,12 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Characters that a cut leaves incomplete go as well, and n_chars is counted again.
     """
-    cut = without_repeats(_texts(docs)).where(F.size("spans") > 0).select(F.col("id").alias("doc_id"), F.col("kept"))
-    rest = F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
-    out = docs.hint("merge").join(cut, "doc_id", "left").withColumn("text", rest).where(F.col("text").rlike(r"\S"))
+    rest = [F.col(c).alias(f"rest_{c}") for c in docs.columns if c not in ("text", "n_chars")]
+    cut = without_repeats(docs.select(F.col("doc_id").alias("id"), "text", *rest))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    text = F.when(F.size("spans") > 0, F.regexp_replace(text, "\ufffd", "")).otherwise(text)
+    out = cut.select(text.alias("text"), *[F.col(f"rest_{c}").alias(c) for c in docs.columns if c not in ("text", "n_chars")])
+    out = out.where(F.col("text").rlike(r"\S"))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 

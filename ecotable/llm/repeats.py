@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ecotable.llm.rolling import BYTE_CODES, batches, gram_hashes, sliding_min, span_hashes, text_bytes
 from ecotable.llm.suffix import common_prefixes, suffix_array
@@ -135,31 +136,38 @@ def repeated_windows(docs: DataFrame, length: int = 200, hot: int = 16_384) -> D
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
-    """Each text of ``docs`` (id long, text string) without the bytes of any repeated window.
+    """Each text of ``docs`` (id long, text string, any other columns) without the bytes of any repeated window.
 
-    Returns (id, n_bytes, spans, kept): the maximal removed byte runs as
-    [start, end) pairs, and the remaining bytes put together.  A null text
-    counts as empty and keeps nothing.  Ids are expected to be unique.
+    In place of ``text`` come n_bytes, spans and kept: the size before, the
+    maximal removed byte runs as [start, end) pairs, and the remaining bytes put
+    together.  A null text counts as empty.  Ids are expected to be unique.
     """
-    runs = repeated_windows(docs, length).groupBy("id").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    new = [T.StructField("n_bytes", T.LongType()), T.StructField("spans", T.ArrayType(T.ArrayType(T.LongType()))), T.StructField("kept", T.BinaryType())]
+    docs = docs.drop(*[f.name for f in new])
+    runs = repeated_windows(docs.select("id", "text"), length).groupBy("id").agg(F.collect_list(F.struct("first", "n")).alias("__runs"))
+    others = [f for f in docs.schema.fields if f.name != "text"]
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            out = []
-            for key, text, found in zip(frame["id"], frame["text"], frame["runs"]):
+            sizes, removed, kept = [], [], []
+            for text, found in zip(frame.column(len(others)).to_pylist(), frame.column(len(others) + 1).to_pylist()):
                 data = (text or "").encode()
                 spans: list[list[int]] = []
-                for first, n in sorted((r["first"], r["n"]) for r in (found if found is not None else ())):
+                for first, n in sorted((r["first"], r["n"]) for r in found or ()):
                     end = first + n + length - 1
                     if spans and first <= spans[-1][1]:
                         spans[-1][1] = max(spans[-1][1], end)
                     else:
                         spans.append([first, end])
                 edges = [0, *(x for s in spans for x in s), len(data)]
-                out.append((key, len(data), spans, b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))))
-            yield pd.DataFrame(out, columns=["id", "n_bytes", "spans", "kept"])
-
-    return docs.join(runs, "id", "left").mapInPandas(run, "id long, n_bytes long, spans array<array<long>>, kept binary")
+                sizes.append(len(data))
+                removed.append(spans)
+                kept.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
+            yield pa.RecordBatch.from_arrays(
+                [*frame.columns[:len(others)], pa.array(sizes, pa.int64()), pa.array(removed, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())],
+                names=[f.name for f in others + new])
+
+    return docs.join(runs, "id", "left").select(*[f.name for f in others], "text", "__runs").mapInArrow(run, T.StructType(others + new))
 
 
 def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
