@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ecotable.operators.neighbors import knn_join
+from ecotable.functions.hashing import hash_normal
 from ecotable.session import ensure_checkpoint_dir
 
 
@@ -122,10 +123,14 @@ def ols_coefficients(df: DataFrame, y: str, xs: Sequence[str]) -> np.ndarray:
 
 
 def iterative_impute(
-    df: DataFrame, key: str, numeric_cols: Sequence[str], targets: Sequence[str], rounds: int = 5
+    df: DataFrame, key: str, numeric_cols: Sequence[str], targets: Sequence[str], rounds: int = 5,
+    draw: int | None = None,
 ) -> DataFrame:
     """Chained equations: start from means, then refit each target on all other columns per round.
 
+    With ``draw``, each fill is a normal draw around its prediction with the
+    standard deviation of the residuals; other numbers give other draws.
+
     Each fit is one distributed aggregate of cross products; only the
     coefficients reach the driver.  The working table is checkpointed after
     every round so the lineage stays short.
@@ -138,13 +143,16 @@ def iterative_impute(
         {t: F.coalesce(F.col(t).cast("double"), F.lit(float(means[t]))) for t in targets}
     )
     others_of = {t: [c for c in numeric_cols if c != t] for t in targets}
-    for _ in range(rounds):
+    for number in range(rounds):
         for t in targets:
             xs = others_of[t]
             beta = ols_coefficients(work.where(~F.col(flags[t])), t, xs)
             pred = F.lit(float(beta[0]))
             for b, c in zip(beta[1:], xs):
                 pred = pred + F.lit(float(b)) * F.col(c).cast("double")
+            if draw is not None:
+                sd = work.where(~F.col(flags[t])).agg(F.stddev_pop(F.col(t) - pred)).first()[0] or 0.0
+                pred = pred + F.lit(float(sd)) * hash_normal(f"{draw}:{number}:{t}", key)
             work = work.withColumn(t, F.when(F.col(flags[t]), pred).otherwise(F.col(t)))
         work = work.checkpoint()
     return work.select(key, *targets)

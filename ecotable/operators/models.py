@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PARALLEL_FITS = 8
@@ -65,3 +66,45 @@ def fold_scores(df: DataFrame, fold_col: str, folds: Sequence[int], fit_score) -
         for f in folds
     ]
     return dict(run_parallel(tasks))
+
+
+@dataclass
+class TreeNode:
+    """A node of a fitted tree; leaves have neither feature nor children."""
+
+    parent: int | None
+    feature: int | None = None
+    threshold: float | None = None
+    left: int | None = None
+    right: int | None = None
+
+
+def fit_tree(df: DataFrame, features: Sequence[str], label: str, depth: int) -> DecisionTreeRegressionModel:
+    rows = VectorAssembler(inputCols=list(features), outputCol="__fv").transform(df)
+    return DecisionTreeRegressor(featuresCol="__fv", labelCol=label, maxDepth=depth, maxBins=256, seed=42).fit(rows)
+
+
+def tree_nodes(model: DecisionTreeRegressionModel) -> list[TreeNode]:
+    """Nodes of a fitted tree, root first; values up to the threshold go left."""
+    nodes: list[TreeNode] = []
+
+    def add(node, parent: int | None) -> int:
+        number = len(nodes)
+        nodes.append(TreeNode(parent))
+        if node.getClass().getSimpleName() == "InternalNode":
+            nodes[number].feature, nodes[number].threshold = node.split().featureIndex(), node.split().threshold()
+            nodes[number].left = add(node.leftChild(), number)
+            nodes[number].right = add(node.rightChild(), number)
+        return number
+
+    add(model._call_java("rootNode"), None)
+    return nodes
+
+
+def leaf_number(nodes: list[TreeNode], features: Sequence[str], at: int = 0) -> Column:
+    """The number of the leaf that a row reaches from node ``at``."""
+    node = nodes[at]
+    if node.feature is None:
+        return F.lit(at)
+    return F.when(F.col(features[node.feature]) <= node.threshold, leaf_number(nodes, features, node.left)).otherwise(
+        leaf_number(nodes, features, node.right))

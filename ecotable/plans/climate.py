@@ -1,7 +1,7 @@
 """Bioclimatic raster and species-distribution jobs.
 
-Band tiles become a cell table; clean occurrence points are located on the
-grid with an equi-join on cell ids (no range join); spatial folds keep whole
+Band tiles become a cell table; clean occurrence points meet the tile that
+covers them with an equi-join (no range join); spatial folds keep whole
 blocks or clusters of points together; a forest is tuned and then scores
 every land cell of both climate scenarios.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ecotable.operators import cluster, metrics, models, raster, stats
 from ecotable.operators.ranking import hash_rank, value_rank
+from ecotable.operators.splits import stratified_split
 from ecotable.plans import occurrences
 from ecotable.session import output_path
 from ecotable.sources import read_table, write_table
@@ -33,35 +34,20 @@ def climate_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def climate_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scenario and band: land cell count, mean, sample sd, min, max and exact median."""
-    values = tiles(spark, data_dir).select("scenario", "band", F.explode("values").alias("v")).select(
-        "scenario", "band", F.col("v").cast("double").alias("v")).where(stats.finite(F.col("v")))
-    moments = values.groupBy("scenario", "band").agg(
-        F.count(F.lit(1)).alias("cells"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"),
-        F.min("v").alias("min"), F.max("v").alias("max"),
-    )
-    med = stats.exact_quantiles(values, ["scenario", "band"], "v", [0.5]).select("scenario", "band",
-                                                                                  F.col("q").alias("median"))
-    return moments.join(med, ["scenario", "band"], "left").select(
-        "scenario", F.col("band").cast("int"), F.col("cells").cast("long"), "mean",
-        F.when(F.col("cells") >= 2, F.col("sd")).alias("sd"), "min", "max", "median")
+    values = tiles(spark, data_dir).select("scenario", "band", F.explode("values").alias("value"))
+    keys = ["scenario", "band"]
+    counts = stats.value_counts(values, keys, "value")
+    median = stats.counted_quantiles(counts, keys, {"median": 0.5}).drop("n")
+    return stats.moments(counts, keys).join(median, keys).select(
+        "scenario", "band", F.col("n").alias("cells"), "mean", "sd", "min", "max", "median")
 
 
 def located_points(spark: SparkSession, data_dir: str, points: DataFrame) -> DataFrame:
-    """Points (with longitude, latitude) plus grid_row, grid_col and the current-scenario bands.
+    """Points (with longitude, latitude) plus grid_row, grid_col, land and the current-scenario bands.
 
-    grid_row and grid_col are NULL when no tile covers the point.
+    The new columns are NULL when no tile covers the point.
     """
-    t = tiles(spark, data_dir)
-    spec = raster.grid_spec(t)
-    cells = raster.tiles_to_cells(t.where(F.col("scenario") == "current")).drop("scenario", "x", "y")
-    cells = cells.withColumnsRenamed({"grid_row": "__gr", "grid_col": "__gc"})
-    located = raster.locate(points, "longitude", "latitude", spec)
-    joined = located.join(cells, (F.col("grid_row") == F.col("__gr")) & (F.col("grid_col") == F.col("__gc")), "left")
-    covered = F.col("__gr").isNotNull()
-    return joined.withColumns({
-        "grid_row": F.when(covered, F.col("grid_row").cast("int")),
-        "grid_col": F.when(covered, F.col("grid_col").cast("int")),
-    }).drop("__gr", "__gc")
+    return raster.sample_tiles(points, tiles(spark, data_dir).where(F.col("scenario") == "current"), "longitude", "latitude")
 
 
 def presence_absence(spark: SparkSession, data_dir: str, species: str = DEFAULT_SPECIES) -> DataFrame:
@@ -263,15 +249,23 @@ def habitat_model_tuning(spark: SparkSession, data_dir: str, output_dir: str | N
     return allrows.withColumn("best", is_best).select("trees", "mtry", "min_node", "fold", "metric", "value", "best")
 
 
+def habitat_forest(data: DataFrame, trees: int = 300):
+    """The presence model of the maps, fitted on ``data``."""
+    return models.forest_pipeline(BIO, "pa_d", trees, "sqrt", 1, FOREST_DEPTH, seed=42).fit(data)
+
+
+def model_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.reused(training_points(spark, data_dir).withColumn("pa_d", F.col("pa").cast("double")), "gbifid")
+
+
 def suitability(spark: SparkSession, data_dir: str, trees: int = 300) -> tuple[DataFrame, float]:
     """Score every cell of both scenarios; the threshold is Youden's J on out-of-fold scores."""
-    data = models.reused(training_points(spark, data_dir).withColumn("pa_d", F.col("pa").cast("double")), "gbifid")
+    data = model_points(spark, data_dir)
     folds = [r["fold"] for r in data.select("fold").distinct().collect()]
 
     def oof(f):
         def run():
-            fitted = models.forest_pipeline(BIO, "pa_d", trees, "sqrt", 1, FOREST_DEPTH, seed=42).fit(
-                data.where(F.col("fold") != f))
+            fitted = habitat_forest(data.where(F.col("fold") != f), trees)
             return models.positive_probability(fitted, data.where(F.col("fold") == f)).select("pa", "p")
         return run
 
@@ -282,14 +276,11 @@ def suitability(spark: SparkSession, data_dir: str, trees: int = 300) -> tuple[D
     curve = metrics.roc_curve(scores, "pa", "p", 1).where(F.col("threshold").isNotNull())
     best = curve.orderBy((F.col("tpr") - F.col("fpr")).desc(), F.col("threshold").desc()).first()
     threshold = float(best["threshold"])
-    model = models.forest_pipeline(BIO, "pa_d", trees, "sqrt", 1, FOREST_DEPTH, seed=42).fit(data)
-    cells = climate_cells(spark, data_dir)
-    land = cells.where(F.col("land"))
-    scored = models.positive_probability(model, land).select("scenario", "grid_row", "grid_col", "p")
-    surface = cells.select("scenario", "grid_row", "grid_col").join(scored, ["scenario", "grid_row", "grid_col"], "left")
-    mask = F.when(F.col("p").isNull(), F.lit(None).cast("int")).when(F.col("p") > threshold, 1).otherwise(0)
-    return surface.select("scenario", "grid_row", "grid_col", F.col("p").alias("p_present"),
-                          mask.alias("present_mask")), threshold
+    model = habitat_forest(data, trees)
+    scored = models.positive_probability(model, climate_cells(spark, data_dir))
+    p = F.when(F.col("land"), F.col("p"))
+    return scored.select("scenario", "grid_row", "grid_col", p.alias("p_present"),
+                         (p > threshold).cast("int").alias("present_mask")), threshold
 
 
 def habitat_suitability_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -308,3 +299,58 @@ def habitat_change_map(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                  F.col("present_mask").alias("future_mask"))
     both = cur.join(fut, ["grid_row", "grid_col"], "inner")
     return both.withColumn("change", (F.col("future_mask") - F.col("current_mask")).cast("int"))
+
+
+def habitat_suitability_raster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The suitability surface as raster tiles in the layout of the climate tiles, written per scenario."""
+    surface, _ = suitability(spark, data_dir)
+    packed = raster.cells_to_tiles(surface, tiles(spark, data_dir), "p_present")
+    valid = F.size(F.filter("values", lambda v: ~F.isnan(v))).cast("long")
+    return write_table(packed.withColumn("valid_cells", valid), output_path(spark, "habitat_raster", output_dir), ["scenario"])
+
+
+def habitat_response_surface(spark: SparkSession, data_dir: str, first: str = "bio1", second: str = "bio17",
+                             points: int = 20) -> DataFrame:
+    """Mean predicted probability of presence as two bands move over an even grid and all others keep their values."""
+    data = model_points(spark, data_dir)
+    low = data.agg(*[f(b).alias(f"{name}_{b}") for b in (first, second) for name, f in (("min", F.min), ("max", F.max))]).first()
+    if low[0] is None:
+        return spark.createDataFrame([], f"i int, j int, {first} double, {second} double, pd double")
+    axes = [np.linspace(low[f"min_{b}"], low[f"max_{b}"], points) for b in (first, second)]
+    grid = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(float(a)).alias(first), F.lit(float(b)).alias(second))
+                     for i, a in enumerate(axes[0]) for j, b in enumerate(axes[1])])
+    moved = data.select(*[b for b in BIO if b not in (first, second)], F.explode(grid).alias("g")).select("*", "g.*").drop("g")
+    scored = models.positive_probability(habitat_forest(data), moved)
+    return scored.groupBy("i", "j", first, second).agg(F.avg("p").alias("pd"))
+
+
+def habitat_decision_tree(spark: SparkSession, data_dir: str, depth: int = 5) -> DataFrame:
+    """One decision tree for presence as a table of its nodes, with the rows that reach each and its test accuracy.
+
+    The tree is a regression tree on the 0/1 label: its variance is half the
+    Gini impurity, so it splits alike, and leaves stay apart when their
+    majority is the same but their share of presences differs.
+    """
+    rows = complete_rows(presence_absence(spark, data_dir)).select("gbifid", F.col("pa").cast("double").alias("pa"), *BIO)
+    split = models.reused(stratified_split(rows, "pa", "gbifid", 0.8, seed=42), "gbifid")
+    schema = ("node int, parent int, band int, split_value double, left int, right int, n long, presences long, "
+              "p_present double, test_accuracy double")
+    train = split.where(F.col("split") == "train")
+    if train.isEmpty():
+        return spark.createDataFrame([], schema)
+    nodes = models.tree_nodes(models.fit_tree(train, BIO, "pa", depth))
+    reached = split.groupBy("split", models.leaf_number(nodes, BIO).alias("leaf")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("pa").cast("long").alias("presences")).collect()
+    n, presences = [0] * len(nodes), [0] * len(nodes)
+    for r in reached:
+        at = r["leaf"] if r["split"] == "train" else None
+        while at is not None:
+            n[at] += r["n"]
+            presences[at] += r["presences"]
+            at = nodes[at].parent
+    tests = [r for r in reached if r["split"] == "test"]
+    right = sum(r["presences"] if presences[r["leaf"]] > 0.5 * n[r["leaf"]] else r["n"] - r["presences"] for r in tests)
+    accuracy = right / sum(r["n"] for r in tests) if tests else None
+    return spark.createDataFrame([
+        (i, t.parent, None if t.feature is None else t.feature + 1, t.threshold, t.left, t.right, n[i], presences[i],
+         presences[i] / n[i], accuracy) for i, t in enumerate(nodes)], schema)

@@ -10,6 +10,7 @@ expression over a DataFrame, evaluated on the executors in one pass.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ecotable.functions.hashing import hash_int
 from ecotable.operators import impute, metrics, sampling, splits, stats
+from ecotable.operators.models import run_parallel
 from ecotable.operators.ranking import hash_rank, value_rank
 from ecotable.operators.scaling import DummyEncoder, DummyEncoderModel, Standardizer, StandardizerModel
 from ecotable.session import output_path
@@ -160,6 +162,56 @@ def credit_impute_iterative(spark: SparkSession, data_dir: str, rounds: int = 5)
     return impute.iterative_impute(clean(spark, data_dir), "applicant_id", numeric, IMPUTE_NUMERIC, rounds)
 
 
+def credit_impute_multiple(spark: SparkSession, data_dir: str, imputations: int = 5, rounds: int = 5) -> DataFrame:
+    """Several completed tables with random draws, whose spread shows how uncertain the filled values are."""
+    numeric = ["bad", *NUMERIC]
+    rows = write_table(clean(spark, data_dir).select("applicant_id", *numeric), output_path(spark, "impute_input"))
+
+    def completed(number: int):
+        return lambda: impute.iterative_impute(rows, "applicant_id", numeric, IMPUTE_NUMERIC, rounds, draw=number).select(
+            F.lit(number).alias("imputation"), "applicant_id", *IMPUTE_NUMERIC)
+
+    return reduce(DataFrame.unionByName, run_parallel([completed(i + 1) for i in range(imputations)]))
+
+
+def feature_association(df: DataFrame, label: str, numeric: list[str], categorical: list[str]) -> DataFrame:
+    """Chi-squared, mutual information and correlation of each column with a 0/1 label.
+
+    Numeric values are compared by decile, categories by level; NULL is a level.
+    """
+    def entry(c: str, number: Column, text: Column) -> Column:
+        return F.struct(F.lit(c).alias("feature"), number.cast("double").alias("v"), text.cast("string").alias("level"))
+
+    entries = [entry(c, F.col(c), F.lit(None)) for c in numeric] + [entry(c, F.lit(None), F.col(c)) for c in categorical]
+    long = df.select(F.col(label).alias("y"), F.explode(F.array(*entries)).alias("e")).select("y", "e.*")
+    deciles = stats.exact_quantiles(long, "feature", "v", [i / 10 for i in range(1, 10)]).groupBy("feature").agg(
+        F.collect_list("q").alias("deciles"))
+    below = F.size(F.filter("deciles", lambda d: d < F.col("v"))).cast("string")
+    levels = long.join(deciles, "feature", "left").withColumn("level", F.when(F.col("v").isNotNull(), below).otherwise(F.col("level")))
+    cells = levels.groupBy("feature", "level").agg(F.sum(1 - F.col("y")).alias("o0"), F.sum("y").alias("o1"))
+    totals = cells.groupBy("feature").agg(F.sum("o0").alias("n0"), F.sum("o1").alias("n1"))
+    n = F.col("n0") + F.col("n1")
+
+    def over_classes(term) -> Column:
+        parts = [term(F.col(f"o{k}"), (F.col("o0") + F.col("o1")) * F.col(f"n{k}") / n) for k in (0, 1)]
+        return F.sum(F.coalesce(parts[0], F.lit(0.0)) + F.coalesce(parts[1], F.lit(0.0)))
+
+    scores = cells.join(totals, "feature").groupBy("feature").agg(
+        F.count(F.lit(1)).cast("int").alias("levels"),
+        over_classes(lambda o, e: F.try_divide((o - e) * (o - e), e)).alias("chi2"),
+        (F.count(F.lit(1)) - 1).cast("int").alias("df"),
+        over_classes(lambda o, e: F.when(o > 0, o / n * F.log(o / e))).alias("mutual_information"))
+    r = long.groupBy("feature").agg(
+        F.try_divide(F.covar_pop("v", "y"), F.stddev_pop("v") * F.stddev_pop("y")).alias("correlation"))
+    return scores.join(r, "feature")
+
+
+def credit_feature_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association of every applicant column with bad, over the imputed training rows."""
+    filled, _ = imputed_table(spark, data_dir)
+    return feature_association(filled.where(F.col("split") == "train"), "bad", NUMERIC, CATEGORICAL)
+
+
 @dataclass
 class CreditFeatures:
     """Fitted preprocessing: fill values, numeric moments and category levels."""

@@ -17,6 +17,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ecotable.functions.hashing import hash_unit
 from ecotable.operators import image, metrics
 from ecotable.operators.ranking import hash_rank
 from ecotable.operators.splits import stratified_split
@@ -106,6 +107,46 @@ def image_resize_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     return resized(good_landcover(spark, data_dir), ["path", "label"])
 
 
+def moved_image(img: np.ndarray, flip_x: bool, flip_y: bool, angle: float, zoom: float) -> np.ndarray:
+    """``img`` turned, scaled and flipped about its centre; bilinear, mirrored beyond its edges."""
+    h, w = img.shape[:2]
+    y, x = np.meshgrid(np.arange(h) + 0.5 - h / 2, np.arange(w) + 0.5 - w / 2, indexing="ij")
+    from_x = zoom * (x * np.cos(angle) - y * np.sin(angle)) * (-1 if flip_x else 1) + w / 2 - 0.5
+    from_y = zoom * (x * np.sin(angle) + y * np.cos(angle)) * (-1 if flip_y else 1) + h / 2 - 0.5
+
+    def mirrored(i: np.ndarray, n: int) -> np.ndarray:
+        i = i % (2 * n)
+        return np.where(i < n, i, 2 * n - 1 - i)
+
+    x0, y0 = np.floor(from_x).astype(int), np.floor(from_y).astype(int)
+    fx, fy = (from_x - x0)[..., None], (from_y - y0)[..., None]
+    rows, cols = (mirrored(y0, h), mirrored(y0 + 1, h)), (mirrored(x0, w), mirrored(x0 + 1, w))
+    top = img[rows[0], cols[0]] * (1 - fx) + img[rows[0], cols[1]] * fx
+    bottom = img[rows[1], cols[0]] * (1 - fx) + img[rows[1], cols[1]] * fx
+    return top * (1 - fy) + bottom * fy
+
+
+def image_augment(spark: SparkSession, data_dir: str, epochs: int = 3) -> DataFrame:
+    """A newly flipped, rotated and zoomed copy of every training image for each epoch, by seeded draws."""
+    k = image.kernels()
+    draws = F.array(*[hash_unit(f"{SPLIT_SEED}:{e}:{i}", "path") for e in range(1, epochs + 1) for i in range(1, 5)])
+    train = split_images(spark, data_dir).where(F.col("split") == "train").withColumn("draws", draws)
+
+    def fn(px, rec):
+        img = k.resize_bilinear(k.rgb(px), SIZE, SIZE) / 255.0
+        out = []
+        for e in range(epochs):
+            u = rec["draws"][4 * e:4 * e + 4]
+            move = {"flip_x": bool(u[0] < 0.5), "flip_y": bool(u[1] < 0.5), "angle": 0.2 * np.pi * (2 * u[2] - 1),
+                    "zoom": 1 + 0.2 * (2 * u[3] - 1)}
+            out.append({"epoch": e + 1, **move, "pixels": moved_image(img, **move).astype(np.float32).reshape(-1).tolist()})
+        return out
+
+    made = image.map_pixels(train, ["path", "label"], fn, "epoch int, flip_x boolean, flip_y boolean, angle double, "
+                            "zoom double, pixels array<float>", extra=["draws"])
+    return made.select("path", "epoch", "label", "flip_x", "flip_y", "angle", "zoom", "pixels")
+
+
 def image_channel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class and colour channel: images, pixel values, mean and sample sd at original size."""
 
