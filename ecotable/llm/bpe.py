@@ -11,7 +11,10 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from array import array
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -132,23 +135,24 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_ranks, replay, split = shared.value, MergeReplay(shared.value), regex.compile(SPLIT_PATTERN).findall
-        known: dict[str, bytes] = {}
+        numbers, packed = defaultdict(count().__next__), []  # each word has a number, and there its tokens
         for frame in frames:
-            texts = [split(t or "") for t in frame.column(1).to_pylist()]
-            if len(known) > MOST_WORDS:
-                known = {}
-            rest = [w for w in set().union(*texts) if w not in known]
+            if len(packed) > MOST_WORDS:
+                numbers, packed = defaultdict(count().__next__), []
+            # Numbers take a fraction of the memory of the words themselves.
+            texts = [array("I", map(numbers.__getitem__, split(t.as_py() or ""))) for t in frame.column(1)]
             new = []
-            for word in rest:  # a token as a whole stays one, whatever its merges
-                if (data := word.encode()) in known_ranks:
-                    known[word] = known_ranks[data].to_bytes(4, "little")
-                else:
-                    new.append(word)
-            ids, at = replay.encode([w.encode() for w in new])
-            packed, at = ids.astype("<u4").tobytes(), (4 * at).tolist()
-            known.update((word, packed[a:b]) for word, a, b in zip(new, at, at[1:]))
-            tokens = [b"".join(map(known.__getitem__, t)) for t in texts]
-            yield pa.RecordBatch.from_arrays([frame.column(0), pa.array(tokens, pa.binary())], names=["id", "tokens"])
+            for word in islice(numbers, len(packed), None):  # a token as a whole stays one, whatever its merges
+                rank = known_ranks.get(data := word.encode())
+                if rank is None:
+                    new.append((len(packed), data))
+                packed.append(None if rank is None else rank.to_bytes(4, "little"))
+            ids, at = replay.encode([data for _, data in new])
+            tokens, at = ids.astype("<u4").tobytes(), (4 * at).tolist()
+            for (number, _), start, end in zip(new, at, at[1:]):
+                packed[number] = tokens[start:end]
+            out = pa.array((b"".join(map(packed.__getitem__, t)) for t in texts), pa.binary(), size=len(texts))
+            yield pa.RecordBatch.from_arrays([frame.column(0), out], names=["id", "tokens"])
 
     return docs.select("id", "text").mapInArrow(run, "id long, tokens binary")
 
