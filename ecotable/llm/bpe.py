@@ -28,7 +28,8 @@ from ecotable.llm.tables import read_documents
 #: Splits a text before encoding, as this vocabulary expects.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-MOST_WORDS = 1_000_000  # kept per task, then started anew
+MOST_WORDS = 400_000  # kept per task, then started anew
+ROWS_OUT = 500  # in each frame that goes back to Spark
 NONE = np.int64(1 << 40)
 
 
@@ -125,6 +126,40 @@ class MergeReplay:
         return ids, offsets
 
 
+def _encode(frames: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    """Frames of (id, text) as smaller frames of (id, tokens)."""
+    replay, split = MergeReplay(ranks), regex.compile(SPLIT_PATTERN).findall
+    numbers, packed = defaultdict(count().__next__), []  # each word has a number, and there its tokens
+    for frame in frames:
+        if len(packed) > MOST_WORDS:
+            numbers, packed = defaultdict(count().__next__), []
+        # Numbers take a fraction of the memory of the words themselves.
+        texts = [array("I", map(numbers.__getitem__, split(t.as_py() or ""))) for t in frame.column(1)]
+        new = []
+        for word in islice(numbers, len(packed), None):  # a token as a whole stays one, whatever its merges
+            rank = ranks.get(data := word.encode())
+            if rank is None:
+                new.append((len(packed), data))
+            packed.append(None if rank is None else rank.to_bytes(4, "little"))
+        ids, at = replay.encode([data for _, data in new])
+        tokens, at = ids.astype("<u4").tobytes(), (4 * at).tolist()
+        for (number, _), start, end in zip(new, at, at[1:]):
+            packed[number] = tokens[start:end]
+        for i in range(0, len(texts), ROWS_OUT):
+            part = [b"".join(map(packed.__getitem__, t)) for t in texts[i:i + ROWS_OUT]]
+            yield pa.RecordBatch.from_arrays([frame.column(0).slice(i, ROWS_OUT), pa.array(part, pa.binary())], names=["id", "tokens"])
+
+
+def _decode(frames: Iterator[pa.RecordBatch], ranks: dict[bytes, int], place: int) -> Iterator[pa.RecordBatch]:
+    """Frames with the bytes of the ids in column ``place`` added."""
+    words = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        words[rank] = token
+    for frame in frames:
+        out = [None if t is None else b"".join(map(words.__getitem__, memoryview(t).cast("I"))) for t in frame.column(place).to_pylist()]
+        yield pa.RecordBatch.from_arrays([*frame.columns, pa.array(out, pa.binary())], names=[*frame.schema.names, "bytes"])
+
+
 def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token ids of each text of ``docs`` (id long, text string) as (id, tokens).
 
@@ -132,50 +167,27 @@ def encoded(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     are ordinary text.  A null or empty text has no tokens.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-
-    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_ranks, replay, split = shared.value, MergeReplay(shared.value), regex.compile(SPLIT_PATTERN).findall
-        numbers, packed = defaultdict(count().__next__), []  # each word has a number, and there its tokens
-        for frame in frames:
-            if len(packed) > MOST_WORDS:
-                numbers, packed = defaultdict(count().__next__), []
-            # Numbers take a fraction of the memory of the words themselves.
-            texts = [array("I", map(numbers.__getitem__, split(t.as_py() or ""))) for t in frame.column(1)]
-            new = []
-            for word in islice(numbers, len(packed), None):  # a token as a whole stays one, whatever its merges
-                rank = known_ranks.get(data := word.encode())
-                if rank is None:
-                    new.append((len(packed), data))
-                packed.append(None if rank is None else rank.to_bytes(4, "little"))
-            ids, at = replay.encode([data for _, data in new])
-            tokens, at = ids.astype("<u4").tobytes(), (4 * at).tolist()
-            for (number, _), start, end in zip(new, at, at[1:]):
-                packed[number] = tokens[start:end]
-            out = pa.array((b"".join(map(packed.__getitem__, t)) for t in texts), pa.binary(), size=len(texts))
-            yield pa.RecordBatch.from_arrays([frame.column(0), out], names=["id", "tokens"])
-
-    return docs.select("id", "text").mapInArrow(run, "id long, tokens binary")
+    return docs.select("id", "text").mapInArrow(lambda frames: _encode(frames, shared.value), "id long, tokens binary")
 
 
 def decoded(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Adds ``bytes``, what the ids in ``tokens`` stand for; null stays null."""
     shared = tokens.sparkSession.sparkContext.broadcast(ranks)
     place = tokens.columns.index("tokens")
+    return tokens.mapInArrow(lambda frames: _decode(frames, shared.value, place),
+                             T.StructType([*tokens.schema.fields, T.StructField("bytes", T.BinaryType())]))
 
-    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = [b""] * (max(shared.value.values()) + 1)
-        for token, rank in shared.value.items():
-            words[rank] = token
-        for frame in frames:
-            out = [None if t is None else b"".join(map(words.__getitem__, memoryview(t).cast("I"))) for t in frame.column(place).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*frame.columns, pa.array(out, pa.binary())], names=[*frame.schema.names, "bytes"])
 
-    return tokens.mapInArrow(run, T.StructType([*tokens.schema.fields, T.StructField("bytes", T.BinaryType())]))
+def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """(id, tokens, bytes): :func:`encoded` and :func:`decoded` in one Python process for each task instead of two."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    return docs.select("id", "text").mapInArrow(lambda frames: _decode(_encode(frames, shared.value), shared.value, 1),
+                                                "id long, tokens binary, bytes binary")
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number of tokens of every document, and digests of its ids and of the text that they decode to."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    out = decoded(encoded(read_documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text"), ranks), ranks)
+    out = round_trip(read_documents(spark, data_dir).select(F.col("doc_id").alias("id"), "text"), ranks)
     return out.select(F.col("id").alias("doc_id"), (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
                       F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))

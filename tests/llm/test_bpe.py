@@ -34,7 +34,9 @@ def test_texts_and_back(spark, ranks, library, sf001):
     odd = [None, "", " ", "\n\n  a", "<|endoftext|> it's", "é  　x 1234", "🙂🙃 \r\n\t ", "the " * 5000]
     texts = odd + [r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()]
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
-    for row in bpe.decoded(bpe.encoded(docs, ranks), ranks).collect():
+    back = bpe.decoded(bpe.encoded(docs, ranks), ranks).collect()
+    assert sorted(back) == sorted(bpe.round_trip(docs, ranks).collect())
+    for row in back:
         text = texts[row["id"]] or ""
         assert np.frombuffer(row["tokens"], "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(row["bytes"]).decode() == text
