@@ -2,10 +2,11 @@
 
 Every window of ``length`` bytes belongs to the smallest hash among its short
 grams, so equal windows meet under one key wherever they stand.  Neighbouring
-windows with the same key form a segment.  Keys that occur once are settled;
-segments that occur as a whole more than once are settled too.  The distinct
-segments of the other keys are sorted in shards by induced suffix sorting, and
-the prefix shared with the neighbour in order says which windows repeat.
+windows with the same key form a segment.  Keys with one segment are settled,
+unless their gram starts there more than once, as in periodic text; segments
+that occur as a whole more than once are settled too.  The distinct segments of
+the other keys are sorted in shards by induced suffix sorting, and the prefix
+shared with the neighbour in order says which windows repeat.
 """
 
 from __future__ import annotations
@@ -31,11 +32,12 @@ SEPARATOR = b"\xff"  # no byte of UTF-8
 
 
 def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, first window, number of windows, key and content hash of each segment."""
+    """Text number, first window, number of windows, key and content hash of each segment, and whether its key starts there more than once."""
     size = min(GRAM, length)
     if len(data) < length:
-        return tuple(np.zeros(0, d) for d in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    key = sliding_min(gram_hashes(data, size), length - size + 1)
+        return tuple(np.zeros(0, d) for d in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
+    grams, reach = gram_hashes(data, size), length - size + 1
+    key = sliding_min(grams, reach)
     sizes = np.diff(offsets)
     windows = np.maximum(sizes - length + 1, 0)
     new = np.zeros(len(key) + 1, bool)
@@ -52,7 +54,18 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     start = cut[inside]
     text = np.searchsorted(offsets, start, "right") - 1
     content = span_hashes(BYTE_CODES[data], start, end + length - 1)
-    return text, start - offsets[text], end - start, key[start], content
+    return text, start - offsets[text], end - start, key[start], content, _several(grams, key, reach, start, end)
+
+
+def _several(grams: np.ndarray, key: np.ndarray, reach: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether the key of the windows start..end, each of ``reach`` grams, is the hash of more than one gram in them."""
+    largest = ~sliding_min(np.pad(~key, reach - 1, constant_values=~np.uint64(0)), reach)
+    smallest = np.flatnonzero(grams == largest)  # those that are the key of any window
+    first, last = np.searchsorted(smallest, start), np.searchsorted(smallest, end + reach - 1)
+    count = last - first
+    row = np.repeat(np.arange(len(start)), count)
+    at = smallest[np.arange(len(row)) + (first - np.cumsum(count) + count)[row]]
+    return np.bincount(row[grams[at] == key[start][row]], minlength=len(start)) > 1
 
 
 def _all_segments(docs: DataFrame, length: int) -> DataFrame:
@@ -61,12 +74,12 @@ def _all_segments(docs: DataFrame, length: int) -> DataFrame:
             ids = frame.column(0).to_numpy(zero_copy_only=False)
             data, offsets = text_bytes(frame.column(1))
             for a, b in batches(offsets, BATCH_BYTES):
-                text, first, n, key, content = _segments(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
+                text, first, n, key, content, several = _segments(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (key.view(np.int64), content.view(np.int64), n.astype(np.int32), ids[a:b][text], first.astype(np.int32))],
-                    names=["key", "content", "n", "id", "first"])
+                    [pa.array(x) for x in (key.view(np.int64), content.view(np.int64), n.astype(np.int32), ids[a:b][text], first.astype(np.int32), several)],
+                    names=["key", "content", "n", "id", "first", "several"])
 
-    return docs.mapInArrow(run, "key long, content long, n int, id long, first int")
+    return docs.mapInArrow(run, "key long, content long, n int, id long, first int, several boolean")
 
 
 def _repeats_in_shard(length: int):
@@ -120,12 +133,13 @@ def repeated_windows(docs: DataFrame, length: int = 200, hot: int = 16_384) -> D
     """
     segments = saved(_all_segments(docs, length), "segments")
     distinct = segments.groupBy("key", "content", "n").agg(
-        F.count("*").alias("copies"), F.min(F.struct("id", "first")).alias("at"))
-    per_key = distinct.groupBy("key").agg(F.sum("copies").alias("total"), F.count("*").alias("distinct")).where("total > 1")
+        F.count("*").alias("copies"), F.min(F.struct("id", "first")).alias("at"), F.max("several").alias("several"))
+    per_key = distinct.groupBy("key").agg(F.sum("copies").alias("total"), F.count("*").alias("distinct"), F.max("several").alias("several"))
+    per_key = per_key.where("total > 1 or several").select("key", "distinct")
     shared = saved(distinct.join(per_key, "key").select("key", "content", "n", "copies", "at.*", "distinct"), "shared-segments")
     copied = segments.join(shared.where("copies > 1").select("key", "content", "n"), ["key", "content", "n"]).select("id", "first", "n")
 
-    listed = shared.where("distinct > 1").groupBy("id", (F.col("distinct") > hot).alias("hot")).agg(
+    listed = shared.where("distinct > 1 or copies = 1").groupBy("id", (F.col("distinct") > hot).alias("hot")).agg(
         F.collect_list(F.struct("key", F.col("copies").cast("long").alias("copies"), "id", "first", "n")).alias("segments"))
     listed = docs.where("text is not null").join(listed, "id").select("text", "segments", "hot")
     cut = listed.where("not hot").mapInPandas(_cut_out(length, False), "key long, copies long, id long, first int, n int, bytes binary")

@@ -46,5 +46,13 @@ def test_frequent_keys_give_the_same(spark, hot):
     assert starts(hot) == starts(10**6)
 
 
+def test_periodic_text_that_stands_in_one_place(spark):
+    rows = ["y" * 300, "-" * 41, "=" * 40, "queoi " * 30, "before it " + "ab, " * 20 + "and after it", "0123456789abcdefghijklmnopqrstuvwxyz!?" * 2]
+    docs = spark.createDataFrame(list(enumerate(rows)), "id long, text string")
+    got = {r["id"]: (bytes(r["kept"]), len(r["spans"])) for r in without_repeats(docs, LENGTH).collect()}
+    assert got == dict(enumerate(plain(rows)))
+    assert got[0] == (b"", 1) and got[2] == (b"=" * 40, 0)
+
+
 def test_no_rows(spark):
     assert without_repeats(spark.createDataFrame([], "id long, text string"), LENGTH).count() == 0
