@@ -19,15 +19,13 @@ from ecotable.llm.repeats import without_repeats
 from ecotable.llm.tables import read_documents, saved
 from ecotable.llm.tiling import covered_items
 
-LEAST_SCORE = 0.5  # below it a text fits none of the languages
-
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("id"), "text")
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, null texts, and texts that fit no language of the labelled ones.
+    """Drop texts without letters, null texts, and texts that fit clearly worse than labelled ones of like length.
 
     Where no text is labelled, all texts with letters stay.
     """
@@ -35,7 +33,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     rest = F.struct(*[c for c in docs.columns if c != "text"]).alias("rest")
-    known = identified(docs.select("text", rest), model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE))
+    known = identified(docs.select("text", rest), model).where((F.col("lang_pred") != UNKNOWN) & F.col("fits"))
     return known.select(*["text" if c == "text" else f"rest.{c}" for c in docs.columns])
 
 

@@ -1,5 +1,6 @@
 """Held-out accuracy of language identification, and texts without language."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ecotable.llm.languages import document_languages, fit, identified
@@ -21,3 +22,18 @@ def test_odd_texts_and_clashing_columns(spark):
     assert [r["lang_pred"] for r in rows][:5] == ["en", "fr", "und", "und", "und"] and rows[6]["lang_pred"] == "en"
     assert rows[5]["lang_pred"] in ("en", "fr") and {r["lang"] for r in rows} == {"de"}
     assert {r["lang_pred"] for r in identified(docs, None).collect()} == {"und"}
+
+
+def test_clean_texts_of_any_length_fit(spark, sf01):
+    labelled = spark.read.parquet(f"{sf01}/documents.parquet").select(F.col("doc_id").alias("id"), "text", "lang")
+    model = fit(labelled)
+    long = labelled.groupBy("lang").agg(F.concat_ws(" ", F.collect_list("text")).alias("text")).where("lang is not null")
+    long = long.select("lang", F.expr("substring(repeat(concat(text, ' '), cast(ceil(3e6 / length(text)) as int)), 1, 3000000)").alias("text"))
+    short = labelled.where("lang is not null and length(text) < 200 and text rlike '[a-z]{2}'").select("lang", "text")
+    assert short.count() > 10 and long.count() == 4
+    for texts in (short, long):
+        assert texts.count() == identified(texts, model).where("fits").count()
+    assert identified(long, model).where("lang_pred = lang and score > 0.9").count() == 4
+    letters = np.random.default_rng(5).integers(97, 123, (3, 3000), np.uint8)  # made up: in no language
+    noise = [(row.tobytes().decode(),) for row in letters]
+    assert identified(spark.createDataFrame(noise, "text string"), model).where("fits").count() == 0
