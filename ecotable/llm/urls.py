@@ -2,7 +2,8 @@
 
 Names in hosts are often several words written together.  They are cut into
 the most probable words under a unigram model of all addresses, and a
-multinomial naive Bayes model scores the words of host and path.
+multinomial naive Bayes model scores the words of host and path.  The counts of
+all words stay in a table; each name is cut with the counts of its own parts.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHORTEST_WORD, LONGEST_WORD = 3, 24
-VOCABULARY = 50_000  # commonest words kept for the unigram model; their counts cover all addresses
 RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
 
@@ -45,11 +45,12 @@ class WordSplitter:
     """Cuts names into words so that the product of the words' frequencies is largest.
 
     ``counts`` come from names that may themselves be several words, so a whole
-    name counts as a word only if it is one of ``words``.
+    name counts as a word only if it is one of ``words``.  ``total`` is the sum
+    of all counts where ``counts`` has only those that the names need.
     """
 
-    def __init__(self, counts: dict[str, int], words: set[str]):
-        total = sum(counts.values()) + 1
+    def __init__(self, counts: dict[str, int], words: set[str], total: int | None = None):
+        total = (sum(counts.values()) if total is None else total) + 1
         self.cost = {word: -math.log(n / total) for word, n in counts.items() if len(word) >= SHORTEST_WORD or word in words}
         self.whole = words
         self.known: dict[str, list[str]] = {}
@@ -68,8 +69,6 @@ class WordSplitter:
             while end and best[-1] < math.inf:
                 words.append(name[back[end]:end])
                 end = back[end]
-            if len(self.known) > 1_000_000:
-                self.known.clear()
             self.known[name] = words[::-1] or [name] * bool(name)
         return self.known[name]
 
@@ -77,11 +76,39 @@ class WordSplitter:
         return [w for name in re.findall("[a-z]+", text.lower()) for w in self.split(name)]
 
 
-def word_counts(pages: DataFrame) -> dict[str, int]:
-    """The commonest words between separators in the hosts and paths of all ``pages``."""
+def parts(name: str) -> set[str]:
+    """All strings in ``name`` that can be a word."""
+    return {name[k:end] for k in range(len(name)) for end in range(k + 1, min(k + LONGEST_WORD, len(name)) + 1)}
+
+
+def word_counts(pages: DataFrame) -> DataFrame:
+    """How often each word stands between separators in the hosts and paths of ``pages``: (word, count)."""
     names = F.regexp_extract_all(F.lower(F.concat_ws("/", "host", "path")), F.lit(f"([a-z]{{1,{LONGEST_WORD}}})"))
-    counted = pages.select(F.explode(names).alias("word")).groupBy("word").count()
-    return {r["word"]: r["count"] for r in counted.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()}
+    return pages.select(F.explode(names).alias("word")).groupBy("word").count()
+
+
+def name_odds(names: DataFrame, counts: DataFrame, total: int, words: set[str], odds: dict[str, float]) -> DataFrame:
+    """Sum of the ``odds`` of the words in each of the distinct ``names`` (name string), where it is not 0."""
+
+    def candidates(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for first in range(0, len(frame), 1000):
+                rows = [(key, w) for key, name in frame.iloc[first:first + 1000].itertuples(index=False) for w in parts(name) if len(w) >= SHORTEST_WORD or w in words]
+                yield pd.DataFrame(rows, columns=["key", "word"])
+
+    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            out = []
+            for name, known in zip(frame["name"], frame["known"]):
+                own = Counter({w["word"]: w["count"] for w in known} if known is not None else {})
+                own.update(parts(name) & words)
+                out.append(sum(odds.get(w, 0.0) for w in WordSplitter(own, words, total).split(name)))
+            yield pd.DataFrame({"name": frame["name"], "odds": out})
+
+    names = names.select(F.sha2("name", 256).alias("key"), "name")  # a name can be long, and has many parts
+    known = names.mapInPandas(candidates, "key string, word string").join(counts, "word")
+    known = known.groupBy("key").agg(F.collect_list(F.struct("word", "count")).alias("known"))
+    return names.join(known, "key", "left").select("name", "known").mapInPandas(scored, "name string, odds double").where("odds <> 0")
 
 
 def train(examples: dict[str, list[str]], splitter: WordSplitter) -> tuple[float, dict[str, float]]:
@@ -103,20 +130,21 @@ def judged(pages: DataFrame, rules: list[tuple[str, str]] | None = None, example
     examples = examples or json.loads(Path(__file__).with_name("url_examples.json").read_text())
     host, path = host_and_path(F.col("url"))
     pages = pages.select("id", host.alias("host"), path.alias("path"))
-    counts = Counter(word_counts(pages))
     words = {w for own in examples.values() for text in own for w in text.split("-")}
-    counts.update(words)
-    splitter = WordSplitter(counts, words)
-    prior, odds = train(examples, splitter)
-    shared = pages.sparkSession.sparkContext.broadcast((dict(counts), words, prior, odds))
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, words, prior, odds = shared.value
-        splitter = WordSplitter(counts, words)
-        for frame in frames:
-            yield frame.assign(score=[prior + sum(odds.get(w, 0.0) for w in splitter.words(f"{h} {p}")) for h, p in zip(frame["host"], frame["path"])])
-
-    out = pages.mapInPandas(run, "id long, host string, path string, score double")
+    counts = word_counts(pages)
+    total = (counts.agg(F.sum("count")).first()[0] or 0) + len(words)
+    needed = {w for own in examples.values() for text in own for name in re.findall("[a-z]+", text.lower()) for w in parts(name)}
+    needed = pages.sparkSession.createDataFrame([(w,) for w in sorted(needed)], "word string")
+    own = Counter({r["word"]: r["count"] for r in counts.join(F.broadcast(needed), "word").collect()})  # no more than the examples have
+    own.update(words)
+    prior, odds = train(examples, WordSplitter(own, words, total))
+
+    addresses = pages.select("host", "path").distinct()
+    names = addresses.select("host", "path", F.explode(F.regexp_extract_all(F.lower(F.concat_ws(" ", "host", "path")), F.lit("([a-z]+)"))).alias("name"))
+    found = names.join(name_odds(names.select("name").distinct(), counts, total, words, odds), "name")
+    found = found.groupBy("host", "path").agg(F.array_sort(F.collect_list("odds")).alias("odds"))  # sorted: the same sum in every run
+    score = F.aggregate(F.coalesce("odds", F.array().cast("array<double>")), F.lit(prior), lambda a, b: a + b)
+    out = pages.join(found, ["host", "path"], "left").select("id", "host", "path", score.alias("score"))
     out = out.withColumn("match", matching_rule(F.col("host"), F.col("path"), RULES if rules is None else rules))
     verdict = F.coalesce("match.verdict", F.when(F.col("score") > 0, "block").otherwise("allow"))
     return out.select("id", "host", "path", "match.rule", verdict.alias("verdict"), "score")

@@ -37,5 +37,15 @@ def test_names_are_cut_into_known_words():
     assert splitter.split("") == []
 
 
+def test_rare_words_are_known_in_large_tables(spark):
+    letters = "abcdefghijklmnop"
+    common = ["".join(letters[i >> 4 * k & 15] for k in range(4)) + "q" for i in range(50_001)]  # made-up words, each seen twice
+    urls = [f"https://x.org/{'/'.join(common[i:i + 100])}" for i in range(0, len(common), 100)] * 2
+    urls += ["https://zwettl.org/", "https://casinozwettl.org/"]
+    got = judged(spark.createDataFrame(list(enumerate(urls)), "id long, url string"))
+    assert got.count() == len(urls)
+    assert got.where("host = 'casinozwettl.org'").first()["verdict"] == "block"
+
+
 def test_no_pages(spark):
     assert judged(spark.createDataFrame([], "id long, url string")).count() == 0
