@@ -32,6 +32,9 @@ def kernels() -> SimpleNamespace:
 
     signature = b"\x89PNG\r\n\x1a\n"
     header_channels = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+    depths = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
+    # First row and column and the steps between them, for each pass of an interlaced file.
+    passes = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
 
     def unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
         stride = width * bpp
@@ -70,8 +73,32 @@ def kernels() -> SimpleNamespace:
             prev = cur
         return out
 
+    def samples(raw: bytes, width: int, height: int, channels: int, depth: int, interlaced: bool) -> np.ndarray:
+        """Sample values as they are stored, (h, w, c)."""
+        out = np.zeros((height, width, channels), dtype=np.uint16)
+        bpp, done = max(channels * depth // 8, 1), 0
+        for y, x, down, right in passes if interlaced else [(0, 0, 1, 1)]:
+            part = out[y::down, x::right]
+            h, w = part.shape[:2]
+            if not h or not w:
+                continue
+            stride = -(-w * channels * depth // 8)
+            end = done + h * (stride + 1) if interlaced else len(raw)
+            rows, done = unfilter(raw[done:end], stride // bpp, h, bpp), end
+            if depth == 16:
+                rows = rows.view(">u2")
+            elif depth < 8:
+                rows = np.unpackbits(rows, axis=1).reshape(h, -1, depth) @ (1 << np.arange(depth)[::-1])
+            part[:] = rows[:, :w * channels].reshape(h, w, channels)
+        if done != len(raw):
+            raise ValueError("image data has the wrong length")
+        return out
+
     def decode_png(data: bytes) -> tuple[np.ndarray, int]:
-        """(pixels as (h, w, c) uint8, header channel count); raises on any damage."""
+        """(pixels as (h, w, c) uint8, header channel count); raises on any damage.
+
+        Samples of other than 8 bits are scaled to the range 0 to 255.
+        """
         if data is None or len(data) < 8 or bytes(data[:8]) != signature:
             raise ValueError("not a PNG file")
         data = bytes(data)
@@ -97,16 +124,20 @@ def kernels() -> SimpleNamespace:
         if header is None or not ended or not chunks:
             raise ValueError("incomplete file")
         width, height, depth, colour, _, _, interlace = header
-        if depth != 8 or interlace != 0 or colour not in header_channels:
-            raise ValueError("unsupported PNG layout")
+        if depth not in depths.get(colour, ()) or interlace not in (0, 1):
+            raise ValueError("no valid PNG layout")
         bpp = header_channels[colour]
-        pixels = unfilter(zlib.decompress(b"".join(chunks)), width, height, bpp).reshape(height, width, bpp)
+        pixels = samples(zlib.decompress(b"".join(chunks)), width, height, bpp, depth, interlace == 1)
         if colour == 3:
             if palette is None:
                 raise ValueError("palette missing")
             pixels = palette[pixels[:, :, 0]]
             return pixels, 3
-        return pixels, bpp
+        if depth == 16:
+            pixels = (pixels.astype(np.uint32) + 128) // 257
+        elif depth < 8:
+            pixels = pixels * (255 // ((1 << depth) - 1))
+        return pixels.astype(np.uint8), bpp
 
     def rgb(pixels: np.ndarray) -> np.ndarray:
         """Grey to three equal channels; alpha dropped."""

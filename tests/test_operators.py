@@ -50,6 +50,25 @@ def _encode_png(pixels: np.ndarray, filters: list[int]) -> bytes:
     return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(bytes(raw))) + chunk(b"IEND", b"")
 
 
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize("colour, channels, depth", [(0, 1, 1), (0, 1, 2), (0, 1, 4), (0, 1, 16), (2, 3, 8), (2, 3, 16), (6, 4, 16)])
+def test_png_of_every_depth_and_interlaced(colour, channels, depth, interlaced):
+    values = np.random.default_rng(depth).integers(0, 1 << depth, (11, 13, channels))
+    steps = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
+    raw = b""
+    for y, x, down, right in steps if interlaced else [(0, 0, 1, 1)]:
+        for row in values[y::down, x::right]:
+            bits = "".join(f"{v:0{depth}b}" for v in row.ravel().tolist())
+            bits += "0" * (-len(bits) % 8)
+            raw += b"\0" + int(bits, 2).to_bytes(len(bits) // 8, "big")
+    chunk = lambda kind, body: struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+    header = struct.pack(">IIBBBBB", 13, 11, depth, colour, 0, 0, int(interlaced))
+    file = b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b"")
+    pixels, found = image.kernels().decode_png(file)
+    assert found == channels and pixels.dtype == np.uint8
+    assert np.array_equal(pixels, np.rint(values * (255 / ((1 << depth) - 1))))
+
+
 def test_png_round_trip_every_filter():
     rng = np.random.default_rng(1)
     px = rng.integers(0, 256, (7, 5, 3), dtype=np.uint8)
