@@ -120,13 +120,13 @@ def trained(texts: Rows, toxic: np.ndarray, changes: Rows, fairness: float = FAI
     return (weights * scale).astype(np.float32), float(bias)
 
 
-def fit(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = FAIRNESS) -> tuple[np.ndarray, float] | None:
-    """Fit on a sample of ``labelled`` (id long, text string, toxic int 0 or 1); None unless both labels occur.
+def fit(texts: DataFrame, labels: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fairness: float = FAIRNESS) -> tuple[np.ndarray, float] | None:
+    """Fit on a sample of ``texts`` (id long, text string) with ``labels`` (id long, toxic int 0 or 1); None unless both labels occur.
 
     About SAMPLE_PER_LABEL whole texts of each label are used, all if there are fewer; null labels are left out.
     """
-    labelled = labelled.where(F.col("toxic").isin(0, 1))
-    counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.select("id", "toxic").where(F.col("toxic").isin(0, 1))
+    counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return None
     draw = F.shiftrightunsigned(F.xxhash64("id", F.lit("toxicity")), 1) / F.lit(float(1 << 63))
@@ -144,7 +144,8 @@ def fit(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, fa
                                               pa.array([r[2] for r in rows], pa.list_(pa.int32())), pa.array([r[3] for r in rows], pa.list_(pa.float64()))],
                                              names=["id", "toxic", "places", "values"])
 
-    sample = labelled.where(draw < rate).select("id", "text", F.col("toxic").cast("int")).mapInArrow(run, "id long, toxic int, places array<int>, values array<double>")
+    chosen = F.broadcast(labels.where(draw < rate))  # about 2 * SAMPLE_PER_LABEL rows
+    sample = texts.select("id", "text").join(chosen, "id").select("id", "text", F.col("toxic").cast("int")).mapInArrow(run, "id long, toxic int, places array<int>, values array<double>")
     sample = sample.toArrow().combine_chunks().sort_by("id")  # bounded by the size of the sample
     rows = list(zip((x.values.to_numpy() for x in sample["places"]), (x.values.to_numpy() for x in sample["values"])))
     toxic = sample["toxic"].to_pylist()
@@ -180,6 +181,6 @@ def scored(docs: DataFrame, model: tuple[np.ndarray, float] | None) -> DataFrame
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents that are not held out."""
     docs = read_documents(spark, data_dir)
-    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    model = fit(docs.select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "id"))
+    labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet").where(~held_out(F.col("doc_id")))
+    model = fit(docs.select(F.col("doc_id").alias("id"), "text"), labels.select(F.col("doc_id").alias("id"), "toxic"))
     return scored(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), model).drop("text")

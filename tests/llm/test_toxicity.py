@@ -29,7 +29,7 @@ def test_neutral_mentions_of_groups(spark):
     labelled = spark.createDataFrame([(i, t, y) for i, (t, y) in enumerate(rows)], "id long, text string, toxic int")
     neutral = spark.createDataFrame([(sentence("Muslims"),) for _ in range(100)], "text string")
     insults = spark.createDataFrame([(sentence("christians", "vile", "filth"),) for _ in range(100)], "text string")
-    plain, fair = fit(labelled, fairness=0.0), fit(labelled)
+    plain, fair = fit(labelled, labelled, fairness=0.0), fit(labelled, labelled)
     wrong = [scored(neutral, m).agg(F.sum("predicted")).first()[0] for m in (plain, fair)]
     assert wrong[0] > 50 and wrong[1] < 10
     assert scored(insults, fair).agg(F.sum("predicted")).first()[0] > 90
@@ -42,8 +42,8 @@ def test_odd_rows(spark):
     labelled = spark.createDataFrame(rows, "id long, text string, toxic int")
     texts = [None, "", "vile", "VILE filth " * 100_000, "!!", "day"]
     docs = spark.createDataFrame([(t, "a", 3) for t in texts], "text string, score string, toxic int")
-    got = [(r["predicted"], 0 <= r["score"] <= 1, r["toxic"]) for r in scored(docs, fit(labelled)).collect()]
+    got = [(r["predicted"], 0 <= r["score"] <= 1, r["toxic"]) for r in scored(docs, fit(labelled, labelled)).collect()]
     assert [p for p, _, _ in got][2:4] == [1, 1] and got[5][0] == 0 and {g[1:] for g in got} == {(True, 3)}
-    assert fit(labelled.where("toxic = 1")) is None
+    assert fit(labelled, labelled.where("toxic = 1")) is None
     assert {r["score"] for r in scored(docs, None).collect()} == {0.0}
-    assert scored(docs.limit(0), fit(labelled)).count() == 0
+    assert scored(docs.limit(0), fit(labelled, labelled)).count() == 0
