@@ -26,7 +26,8 @@ from ecotable.operators.text import top_k_per_group
 
 CHUNK_BYTES = 4_000_000
 COUNTER_BITS = (16, 24)  # fewest and most counters, as powers of two
-BLOCK_BITS = 14
+BLOCK = 1 << 14  # counters in a row
+SHARES = 64  # candidates are gathered by so many ranges of their hashes
 TRIE_PHRASES = 1 << 18  # phrases in one broadcast trie, about 50 MB at most; more phrases take more passes
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -34,6 +35,19 @@ PARTS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 GAPS = PARTS | np.isin(np.arange(256), list(b" \t"))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed byte by byte, the lowest bytes first; few have high bytes."""
+    planes = np.ascontiguousarray(numbers.astype(np.int32)).view(np.uint8).reshape(-1, 4).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: pa.BinaryScalar) -> np.ndarray:
+    data = packed.as_py()
+    n = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 4 * n, "zstd"), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view(np.int32).ravel()
+
+
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All words of some texts, and which of them begin a new piece."""
     data, edge = LOWER[data], np.zeros(len(data) + 1, bool)
@@ -65,7 +79,7 @@ def encoded_texts(texts: DataFrame) -> DataFrame:
                     counts = np.bincount(codes, minlength=len(coded.dictionary))
                     codes = np.insert(codes, np.flatnonzero(first), -1)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([f"{TaskContext.get().partitionId()}-{number}"]), pa.array([lang.as_py()]), pa.array([codes.tobytes()], pa.binary()),
+                        [pa.array([f"{TaskContext.get().partitionId()}-{number}"]), pa.array([lang.as_py()]), pa.array([_packed(codes)], pa.binary()),
                          pa.array([coded.dictionary.cast(pa.large_string()).to_pylist()], pa.list_(pa.string())), pa.array([counts], pa.list_(pa.int64()))],
                         names=["chunk", "lang", "codes", "words", "counts"])
                     number += 1
@@ -77,19 +91,20 @@ def encoded_texts(texts: DataFrame) -> DataFrame:
 def numbered_texts(chunks: DataFrame, words: DataFrame) -> DataFrame:
     """Each chunk as numbers of its frequent words, with -1 in place of anything else."""
     own = chunks.select("chunk", "lang", F.posexplode("words").alias("code", "word")).join(words, ["lang", "word"])
-    own = own.groupBy("chunk").agg(F.collect_list(F.struct("code", "id")).alias("known"))  # at most the words of a chunk
+    both = F.shiftleft(F.col("code").cast("long"), 32) + F.col("id")
+    own = own.groupBy("chunk").agg(F.collect_list(both).alias("known"))  # at most the words of a chunk
 
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             for codes, known in zip(frame.column(0), frame.column(1)):
-                codes, known = np.frombuffer(codes.as_buffer(), np.int32), known.values.flatten()
-                table = np.full(max(codes.max(), known[0].to_numpy().max()) + 2, -1, np.int32)  # its last place stands for -1
-                table[known[0].to_numpy()] = known[1].to_numpy()
+                codes, known = _unpacked(codes), known.values.to_numpy()
+                table = np.full(max(codes.max(), known.max() >> 32) + 2, -1, np.int32)  # its last place stands for -1
+                table[known >> 32] = known & 0xFFFFFFFF
                 ids = table[codes]
                 ids = ids[np.append(ids[1:], -1) + ids != -2]  # runs of -1 become one
-                yield pa.RecordBatch.from_arrays([pa.array([ids.tobytes()], pa.binary())], names=["ids"])
+                yield pa.RecordBatch.from_arrays([pa.array([_packed(ids)], pa.binary())], names=["ids"])
 
-    return chunks.select("chunk", "codes").join(own, "chunk").select("codes", "known").mapInArrow(run, "ids binary")
+    return chunks.select("chunk", "codes").join(own.hint("merge"), "chunk").select("codes", "known").mapInArrow(run, "ids binary")
 
 
 def _spans(ids: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -105,12 +120,27 @@ def _spans(ids: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.
 def _numbers(frames: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for frame in frames:
         for ids in frame.column(0):
-            yield np.frombuffer(ids.as_buffer(), np.int32)
+            yield _unpacked(ids)
+
+
+def _blocks(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Counts in compressed blocks, without empty ones."""
+    for block, first in enumerate(range(0, len(total), BLOCK)):
+        part = total[first:first + BLOCK]
+        if part.any():
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([_packed(part)], pa.binary())], names=["block", "counts"])
+
+
+def _summed(frames: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
+    total: dict[int, np.ndarray] = {}
+    for frame in frames:
+        for block, counts in zip(frame.column(0).to_pylist(), frame.column(1)):
+            total[block] = total.get(block, 0) + _unpacked(counts).astype(np.int64)
+    return total
 
 
 def frequent_ranges(texts: DataFrame, least: int, longest: int, bits: int) -> np.ndarray:
     """For each range of phrase hashes, whether it holds ``least`` occurrences; no frequent phrase lies outside."""
-    kind = np.uint8 if least < 256 else np.int32
 
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << bits, np.int32)
@@ -118,20 +148,15 @@ def frequent_ranges(texts: DataFrame, least: int, longest: int, bits: int) -> np
             for _, code, whole in _spans(ids, longest):
                 place, n = np.unique((code[whole] >> np.uint64(64 - bits)).astype(np.int32), return_counts=True)
                 total[place] = np.minimum(total[place] + n, least)
-        parts = total.astype(kind).reshape(-1, 1 << BLOCK_BITS)
-        some = np.flatnonzero(parts.any(axis=1))
-        yield pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array([parts[i].tobytes() for i in some], pa.binary())], names=["block", "counts"])
+        yield from _blocks(total)
 
     def add(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for frame in frames:
-            for block, counts in zip(frame.column(0).to_pylist(), frame.column(1)):
-                total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), kind).astype(np.int64)
+        total = _summed(frames)
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([np.packbits(t >= least).tobytes() for t in total.values()], pa.binary())],
                                          names=["block", "bits"])
 
     summed = texts.mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(add, "block int, bits binary")
-    out = np.zeros((1 << bits - BLOCK_BITS, 1 << BLOCK_BITS), bool)
+    out = np.zeros((-(-(1 << bits) // BLOCK), BLOCK), bool)
     for row in summed.collect():  # at most 1,024 rows of 2 kB
         out[row["block"]] = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
     return out.ravel()
@@ -159,10 +184,22 @@ def candidate_phrases(texts: DataFrame, ranges: np.ndarray, longest: int) -> Dat
                 at = np.flatnonzero(safe)
                 found = _distinct(np.column_stack([ids[at + j] for j in range(k)]), code[at])
                 held[k] = _distinct(*(np.concatenate(x) for x in zip(held[k], found))) if k in held else found
-        for k, (rows, _) in held.items():
+        for k, (rows, code) in held.items():
+            cuts = np.searchsorted(code, np.arange(1, SHARES, dtype=np.uint64) << np.uint64(58))
+            parts = [(share, _packed(part.ravel())) for share, part in enumerate(np.split(rows, cuts)) if len(part)]
+            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), pa.array([k] * len(parts), pa.int32()), pa.array([p[1] for p in parts], pa.binary())],
+                                             names=["share", "k", "rows"])
+
+    def gather(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[int, int], np.ndarray] = {}
+        for frame in frames:
+            for share, k, packed in zip(frame.column(0).to_pylist(), frame.column(1).to_pylist(), frame.column(2)):
+                rows = _unpacked(packed).reshape(-1, k)
+                held[share, k] = np.unique(np.concatenate([held[share, k], rows]), axis=0) if (share, k) in held else rows
+        for (_, k), rows in held.items():
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(np.arange(0, rows.size + 1, k, np.int32), rows.ravel())], names=["phrase"])
 
-    return texts.mapInArrow(run, "phrase array<int>").distinct()
+    return texts.mapInArrow(run, "share int, k int, rows binary").repartition("share", "k").mapInArrow(gather, "phrase array<int>")
 
 
 def counted_phrases(texts: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
@@ -172,16 +209,20 @@ def counted_phrases(texts: DataFrame, candidates: DataFrame, longest: int) -> Da
     shared = texts.sparkSession.sparkContext.broadcast((PhraseTrie(phrases), phrases))
 
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, phrases = shared.value
+        trie, _ = shared.value
         total = np.zeros(trie.size, np.int64)
         for ids in _numbers(frames):
             total += trie.count(ids)
-        some = np.flatnonzero(total)
-        rows = phrases[some]
-        ends = np.append(0, np.cumsum((rows >= 0).sum(axis=1))).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, rows[rows >= 0]), pa.array(total[some])], names=["phrase", "a"])
+        yield from _blocks(total)
+
+    def add(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, phrases = shared.value
+        for block, total in _summed(frames).items():
+            rows = phrases[block * BLOCK:(block + 1) * BLOCK]
+            ends = np.append(0, np.cumsum((rows >= 0).sum(axis=1))).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, rows[rows >= 0]), pa.array(total)], names=["phrase", "a"])
 
-    return texts.mapInArrow(run, "phrase array<int>, a long").groupBy("phrase").agg(F.sum("a").alias("a"))
+    return texts.mapInArrow(run, "block int, counts binary").repartition("block").mapInArrow(add, "phrase array<int>, a long")
 
 
 def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = 5) -> tuple[DataFrame, DataFrame]:
