@@ -93,3 +93,30 @@ def elastic_net(gram: np.ndarray, corr: np.ndarray, lam: float, alpha: float,
         if biggest < tol:
             break
     return beta
+
+
+def gradient_descent(df: DataFrame, features: str, target: str, role: str, steps: int = 40, rate: float = 0.1) -> list[dict]:
+    """Least squares by gradient descent from zero, with the losses before the first and after every step.
+
+    ``features`` is an array column and ``role`` names the rows that are fitted
+    (``fit``) or only scored (``valid``, ``test``).  Every step reads the rows
+    once: the gradient, both losses and the test accuracy of the current
+    weights come from one aggregate.  Returns step, weights (intercept first),
+    train_loss, valid_loss and test_accuracy per step; a value over no rows is None.
+    """
+    size = df.select(F.size(features)).first()
+    size = size[0] if size else 0
+    weights, history = np.zeros(size + 1), []
+    x = F.concat(F.array(F.lit(1.0)), F.col(features))
+    for step in range(steps + 1):
+        w = F.array(*[F.lit(float(v)) for v in weights])
+        fit = F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+        error = fit - F.col(target)
+        scored = df.select(role, x.alias("x"), error.alias("e"), ((fit > 0.5).cast("int") == F.col(target)).cast("double").alias("hit"))
+        fitted = F.col(role) == "fit"
+        row = scored.agg(F.avg(F.when(fitted, F.col("e") * F.col("e"))).alias("train"), F.avg(F.when(F.col(role) == "valid", F.col("e") * F.col("e"))).alias("valid"),
+                         F.avg(F.when(F.col(role) == "test", F.col("hit"))).alias("test"),
+                         *[F.avg(F.when(fitted, 2 * F.col("e") * F.col("x")[i])).alias(f"g{i}") for i in range(size + 1)]).first()
+        history.append({"step": step, "weights": [float(v) for v in weights], "train_loss": row["train"], "valid_loss": row["valid"], "test_accuracy": row["test"]})
+        weights = weights - rate * np.array([row[f"g{i}"] or 0.0 for i in range(size + 1)])
+    return history

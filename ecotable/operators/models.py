@@ -68,6 +68,31 @@ def fold_scores(df: DataFrame, fold_col: str, folds: Sequence[int], fit_score) -
     return dict(run_parallel(tasks))
 
 
+def out_of_fold(rows: DataFrame, key: str, label: str, fold_col: str, settings: Sequence[tuple[Pipeline, dict]], path: str) -> DataFrame:
+    """Scores of held-out rows: ``setting, fold, key, label, p``, written under ``path``.
+
+    A setting is a pipeline that ends in a classifier and a map of parameters
+    of any of its stages; all stages are fitted on the other folds only.  Folds
+    that leave only one label for fitting have no rows.
+    """
+    spark = rows.sparkSession
+    counts = {(r[0], r[1]): r[2] for r in rows.groupBy(fold_col, label).count().collect()}
+    folds, labels = sorted({f for f, _ in counts}), {y for _, y in counts}
+    usable = [f for f in folds if sum(any(g != f and y == z for g, z in counts) for y in labels) > 1]
+
+    def task(number: int, fold: int):
+        def run() -> None:
+            pipeline, params = settings[number]
+            model = pipeline.fit(rows.where(F.col(fold_col) != fold), params)
+            scored = model.transform(rows.where(F.col(fold_col) == fold)).select(key, label, vector_to_array("probability")[1].alias("p"))
+            scored.write.parquet(f"{path}/setting={number}/fold={fold}")
+        return run
+
+    run_parallel([task(n, f) for n in range(len(settings)) for f in usable])
+    empty = spark.createDataFrame([], rows.select(key, label).schema.add("p", "double").add("setting", "int").add("fold", "int"))
+    return spark.read.schema(empty.schema).parquet(path) if usable else empty
+
+
 @dataclass
 class TreeNode:
     """A node of a fitted tree; leaves have neither feature nor children."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ecotable.operators import linear, models, spatial, stats
+from ecotable.operators import cluster, linear, models, spatial, stats
 from ecotable.operators.metrics import regression_metrics
 from ecotable.plans.climate import block_folds
 from ecotable.sources import read_table
@@ -123,6 +123,23 @@ def county_class_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
                         upper.alias("upper"))
 
 
+def county_natural_breaks(spark: SparkSession, data_dir: str, classes: int = 5) -> DataFrame:
+    """Map classes between the natural breaks of the cancer rate, with their bounds and how well they fit."""
+    v = F.col(TARGET)
+    rated = counties(spark, data_dir).where(stats.finite(v)).select("fips", TARGET)
+    means = stats.natural_breaks(rated, TARGET, classes)
+    schema = "fips bigint, cancer_rate double, class int, lower double, upper double, fit double"
+    if not len(means):
+        return spark.createDataFrame([], schema)
+    means, _ = cluster.lloyd(rated, [TARGET], means[:, None])  # moves values that a bin put on the wrong side
+    number, distance = cluster.nearest_index([v], means)
+    rated = rated.select("fips", TARGET, (number + 1).alias("class"), (distance * distance).alias("within"))
+    bounds = rated.groupBy("class").agg(F.min(TARGET).alias("lower"), F.max(TARGET).alias("upper"))
+    sums = rated.agg(F.sum("within").alias("within"), (F.var_pop(TARGET) * F.count(F.lit(1))).alias("total")).first()
+    fit = 1 - sums["within"] / sums["total"] if sums["total"] else 1.0
+    return rated.join(bounds, "class").select("fips", TARGET, "class", "lower", "upper", F.lit(float(fit)).alias("fit"))
+
+
 # Reference SQL (DuckDB, tables as views) for the jobs whose result SQL can state exactly.
 
 CLASS_BREAKS_SQL = """

@@ -9,6 +9,7 @@ expression over a DataFrame, evaluated on the executors in one pass.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecotable.functions.hashing import hash_int
-from ecotable.operators import impute, metrics, sampling, splits, stats
+from ecotable.operators import impute, linear, metrics, sampling, splits, stats
 from ecotable.operators.models import run_parallel
 from ecotable.operators.ranking import hash_rank, value_rank
 from ecotable.operators.scaling import DummyEncoder, DummyEncoderModel, Standardizer, StandardizerModel
@@ -386,6 +387,21 @@ def credit_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
                      "share")
 
 
+def credit_gradient_descent(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Losses of a linear classifier of bad at every step of gradient descent; the weights of the best step are saved."""
+    table, _ = feature_table(spark, data_dir)
+    folds = credit_stratified_kfold(spark, data_dir)
+    role = F.when(F.col("split") == "test", "test").when(F.col("fold") == 0, "valid").otherwise("fit")
+    rows = table.join(folds, "applicant_id", "left").select("features", "bad", role.alias("role")).persist()
+    history = linear.gradient_descent(rows, "features", "bad", "role")
+    rows.unpersist()
+    best = min(history, key=lambda h: (math.inf if h["valid_loss"] is None else h["valid_loss"], h["step"]))["step"]
+    out = spark.createDataFrame([(h["step"], h["train_loss"], h["valid_loss"], h["test_accuracy"], h["step"] == best, h["weights"]) for h in history],
+                                "step int, train_loss double, valid_loss double, test_accuracy double, best boolean, weights array<double>")
+    write_table(out.where("best").select("step", "weights"), output_path(spark, "credit_descent_weights", output_dir))
+    return out
+
+
 # ---- interpretation -------------------------------------------------------------------------------------------
 
 
