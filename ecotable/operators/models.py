@@ -89,7 +89,7 @@ def out_of_fold(rows: DataFrame, key: str, label: str, fold_col: str, settings:
         return run
 
     run_parallel([task(n, f) for n in range(len(settings)) for f in usable])
-    empty = spark.createDataFrame([], rows.select(key, label).schema.add("p", "double").add("setting", "int").add("fold", "int"))
+    empty = spark.createDataFrame([], rows.select(key, label).schema.add("p", "double").add("setting", "integer").add("fold", "integer"))
     return spark.read.schema(empty.schema).parquet(path) if usable else empty
 
 

@@ -97,17 +97,18 @@ def climate_band_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def block_folds(df: DataFrame, x: str, y: str, size: float, v: int = 5, seed: int = 42,
-                x_offset: float = 180.0, y_offset: float = 90.0) -> DataFrame:
-    """Deal whole square blocks to folds: occupied blocks ranked by hash, fold = (rank - 1) mod v."""
+                x_offset: float = 180.0, y_offset: float = 90.0, by: list[str] | None = None) -> DataFrame:
+    """Deal whole square blocks to folds: occupied blocks (of each group ``by``) ranked by hash, fold = (rank - 1) mod v."""
+    by = by or []
     with_block = df.withColumns({
         "block_x": F.floor((F.col(x) + F.lit(x_offset)) / F.lit(size)).cast("long"),
         "block_y": F.floor((F.col(y) + F.lit(y_offset)) / F.lit(size)).cast("long"),
     })
-    blocks = with_block.select("block_x", "block_y").distinct()
+    blocks = with_block.select(*by, "block_x", "block_y").distinct()
     key = F.concat(F.col("block_x").cast("string"), F.lit("_"), F.col("block_y").cast("string"))
-    ranked = hash_rank(blocks, None, seed, key, ["block_x", "block_y"], "__r")
-    folds = ranked.select("block_x", "block_y", F.pmod(F.col("__r") - 1, F.lit(v)).cast("int").alias("fold"))
-    return with_block.join(folds, ["block_x", "block_y"], "inner")
+    ranked = hash_rank(blocks, by, seed, key, ["block_x", "block_y"], "__r")
+    folds = ranked.select(*by, "block_x", "block_y", F.pmod(F.col("__r") - 1, F.lit(v)).cast("int").alias("fold"))
+    return with_block.join(folds, [*by, "block_x", "block_y"], "inner")
 
 
 def spatial_block_folds(spark: SparkSession, data_dir: str, size: float = 0.25, v: int = 5) -> DataFrame:

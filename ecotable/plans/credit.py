@@ -410,35 +410,35 @@ def _test_imputed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return table.where(F.col("split") == "train"), table.where(F.col("split") == "test"), model
 
 
-def credit_permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5) -> DataFrame:
-    """Drop in test AUC when one original feature is permuted among test rows, per repeat and on average.
+def permutation_importance(rows: DataFrame, features: list[str], score, repeats: int = 5) -> DataFrame:
+    """Drop in AUC when one feature is permuted among the rows: ``feature, repeat, importance``; repeat 0 is the mean.
 
-    Repeat r gives the row of rank i by id the feature value of the row of
-    rank i by hash(r, id).  All features and repeats are scored in one pass
-    over an expanded table, and the AUCs in one grouped aggregate.
+    ``score(rows, overrides, out)`` appends the model's P(bad).  Repeat r gives
+    the row of rank i by id the feature value of the row of rank i by
+    hash(r, id).  All features and repeats are scored in one pass over an
+    expanded table, and the AUCs in one grouped aggregate.
     """
-    _, test, model = _test_imputed(spark, data_dir)
-    test = test.select("applicant_id", "bad", *ORIGINAL_FEATURES).persist()
-    by_id = value_rank(test, None, "applicant_id", None, "__i")
-    base_auc = metrics.roc_auc(test.withColumn("p", model.p_bad()), "bad", "p").first()["auc"]
+    rows = rows.select("applicant_id", "bad", *features).persist()
+    by_id = value_rank(rows, None, "applicant_id", None, "__i")
+    base_auc = metrics.roc_auc(score(rows, {}, "p"), "bad", "p").first()["auc"]
     pairs = []
     for r in range(1, repeats + 1):
-        by_hash = hash_rank(test, None, r, "applicant_id", "applicant_id", "__i").select(
-            "__i", F.struct(*ORIGINAL_FEATURES).alias("__donor"))
+        by_hash = hash_rank(rows, None, r, "applicant_id", "applicant_id", "__i").select("__i", F.struct(*features).alias("__donor"))
         pairs.append(by_id.join(by_hash, on="__i", how="inner").withColumn("repeat", F.lit(r)))
-    paired = pairs[0]
-    for p in pairs[1:]:
-        paired = paired.unionByName(p)
-    expanded = paired.withColumn("feature", F.explode(F.array(*[F.lit(f) for f in ORIGINAL_FEATURES])))
-    over = {f: F.when(F.col("feature") == f, F.col(f"__donor.{f}")).otherwise(F.col(f)) for f in ORIGINAL_FEATURES}
-    scored = expanded.withColumn("p", model.p_bad(over))
-    auc = metrics.roc_auc(scored, "bad", "p", 1, by=["feature", "repeat"])
+    expanded = reduce(DataFrame.unionByName, pairs).withColumn("feature", F.explode(F.array(*[F.lit(f) for f in features])))
+    over = {f: F.when(F.col("feature") == f, F.col(f"__donor.{f}")).otherwise(F.col(f)) for f in features}
+    auc = metrics.roc_auc(score(expanded, over, "p"), "bad", "p", 1, by=["feature", "repeat"])
     per = auc.select("feature", F.col("repeat").cast("int"), (F.lit(base_auc) - F.col("auc")).alias("importance"))
-    mean = per.groupBy("feature").agg(F.avg("importance").alias("importance")).select(
-        "feature", F.lit(0).alias("repeat"), "importance")
+    mean = per.groupBy("feature").agg(F.avg("importance").alias("importance")).select("feature", F.lit(0).alias("repeat"), "importance")
     return per.unionByName(mean)
 
 
+def credit_permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5) -> DataFrame:
+    """Drop in the logistic model's test AUC when one original feature is permuted among test rows."""
+    _, test, model = _test_imputed(spark, data_dir)
+    return permutation_importance(test, ORIGINAL_FEATURES, lambda rows, over, out: rows.withColumn(out, model.p_bad(over)), repeats)
+
+
 def _income_grid(train: DataFrame, points: int) -> Column:
     """An evenly spaced income grid over the training range, as a literal array of (grid_index, income)."""
     b = train.agg(F.min("income").alias("lo"), F.max("income").alias("hi")).first()
