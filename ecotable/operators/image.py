@@ -94,10 +94,12 @@ def kernels() -> SimpleNamespace:
             raise ValueError("image data has the wrong length")
         return out
 
-    def decode_png(data: bytes) -> tuple[np.ndarray, int]:
+    def decode_png(data: bytes, stored: bool = False) -> tuple[np.ndarray, int]:
         """(pixels as (h, w, c) uint8, header channel count); raises on any damage.
 
-        Samples of other than 8 bits are scaled to the range 0 to 255.
+        Samples of other than 8 bits are scaled to the range 0 to 255.  With
+        ``stored``, samples and palette numbers stay as they are in the file,
+        as class masks need them; values over 255 become 255.
         """
         if data is None or len(data) < 8 or bytes(data[:8]) != signature:
             raise ValueError("not a PNG file")
@@ -128,6 +130,8 @@ def kernels() -> SimpleNamespace:
             raise ValueError("no valid PNG layout")
         bpp = header_channels[colour]
         pixels = samples(zlib.decompress(b"".join(chunks)), width, height, bpp, depth, interlace == 1)
+        if stored:
+            return np.minimum(pixels, 255).astype(np.uint8), bpp
         if colour == 3:
             if palette is None:
                 raise ValueError("palette missing")
@@ -168,13 +172,6 @@ def kernels() -> SimpleNamespace:
         fy = fy[:, None, None]
         return top * (1 - fy) + bottom * fy
 
-    def resize_nearest(img: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
-        """Nearest-neighbour resampling (for class masks), half-pixel centres."""
-        h, w = img.shape[:2]
-        ys = np.minimum(np.floor((np.arange(out_h) + 0.5) * h / out_h).astype(int), h - 1)
-        xs = np.minimum(np.floor((np.arange(out_w) + 0.5) * w / out_w).astype(int), w - 1)
-        return img[ys][:, xs]
-
     def correlate_same(plane: np.ndarray, kernel: np.ndarray) -> np.ndarray:
         """3 x 3 cross-correlation with zero padding, output the size of the input."""
         padded = np.pad(plane, 1)
@@ -189,6 +186,18 @@ def kernels() -> SimpleNamespace:
         h, w = plane.shape
         return plane[: h // 2 * 2, : w // 2 * 2].reshape(h // 2, 2, w // 2, 2).max(axis=(1, 3))
 
+    def convolved(img: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Cross-correlation of (h, w, c) with (k, k, c, out), zero padding, the size of the input."""
+        k = weights.shape[0]
+        padded = np.pad(img, ((k // 2, (k - 1) // 2), (k // 2, (k - 1) // 2), (0, 0)))
+        windows = np.lib.stride_tricks.sliding_window_view(padded, (k, k), axis=(0, 1))
+        return np.einsum("hwcyx,yxco->hwo", windows, weights, optimize=True)
+
+    def max_pool(img: np.ndarray, size: int) -> np.ndarray:
+        """Maxima of size x size windows of (h, w, c); partial windows are dropped."""
+        h, w, c = img.shape
+        return img[:h // size * size, :w // size * size].reshape(h // size, size, w // size, size, c).max(axis=(1, 3))
+
     def edge_features(img01: np.ndarray, kernel_list: list) -> np.ndarray:
         """Channel mean, each kernel, ReLU, 2 x 2 max pooling; kernel-major, row-major flattening."""
         grey = img01.mean(axis=2)
@@ -196,12 +205,13 @@ def kernels() -> SimpleNamespace:
         return np.concatenate([m.reshape(-1) for m in maps])
 
     return SimpleNamespace(decode_png=decode_png, rgb=rgb, resize_bilinear=resize_bilinear,
-                           resize_nearest=resize_nearest, edge_features=edge_features)
+                           convolved=convolved, max_pool=max_pool, edge_features=edge_features)
 
 
-def decode(df: DataFrame, content_col: str, keep: Sequence[str]) -> DataFrame:
+def decode(df: DataFrame, content_col: str, keep: Sequence[str], stored: bool = False) -> DataFrame:
     """Append ``ok, width, height, channels, error`` and the raw ``data`` bytes of each decoded file.
 
+    ``stored`` keeps sample values as they are in the file, for class masks.
     ``ok`` is false (sizes NULL) for empty, truncated or otherwise undecodable files.
     """
     keep = list(keep)
@@ -214,7 +224,7 @@ def decode(df: DataFrame, content_col: str, keep: Sequence[str]) -> DataFrame:
             ok, w, h, c, err, data = [], [], [], [], [], []
             for blob in pdf[content_col]:
                 try:
-                    px, channels = k.decode_png(blob)
+                    px, channels = k.decode_png(blob, stored)
                     ok.append(True), h.append(px.shape[0]), w.append(px.shape[1]), c.append(channels)
                     err.append(None), data.append(px.tobytes())
                 except Exception as e:  # any failure to decode marks the file bad

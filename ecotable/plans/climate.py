@@ -38,8 +38,9 @@ def climate_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["scenario", "band"]
     counts = stats.value_counts(values, keys, "value")
     median = stats.counted_quantiles(counts, keys, {"median": 0.5}).drop("n")
-    return stats.moments(counts, keys).join(median, keys).select(
-        "scenario", "band", F.col("n").alias("cells"), "mean", "sd", "min", "max", "median")
+    bands = tiles(spark, data_dir).select(*keys).distinct()  # also those without a single value
+    return bands.join(stats.moments(counts, keys), keys, "left").join(median, keys, "left").select(
+        "scenario", "band", F.coalesce("n", F.lit(0)).alias("cells"), "mean", "sd", "min", "max", "median")
 
 
 def located_points(spark: SparkSession, data_dir: str, points: DataFrame) -> DataFrame:
@@ -145,7 +146,7 @@ def presence_anova_select(spark: SparkSession, data_dir: str, keep: int = 5) ->
         F.sum(F.coalesce((F.col("n") - 1) * F.col("s2"), F.lit(0.0))).alias("ssw"),
         F.first("n_all").alias("n_all"), F.count(F.lit(1)).alias("groups"),
     )
-    msw = F.col("ssw") / (F.col("n_all") - 2)
+    msw = F.try_divide(F.col("ssw"), F.col("n_all") - 2)
     f = F.when((F.col("groups") == 2) & (msw > 0), (F.col("ssb") / F.lit(1.0)) / msw)
     scored = agg.select(F.col("band").cast("int"), f.alias("f"))
     ranked = scored.withColumn("__key", F.coalesce(-F.col("f"), F.lit(float("inf"))))

@@ -57,7 +57,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def applicants_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the modelling table (overwrite) and return it."""
+    """Write the modelling table and return it."""
     return write_table(clean(spark, data_dir), output_path(spark, "applicants_clean", output_dir))
 
 

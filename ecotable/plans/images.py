@@ -108,11 +108,12 @@ def image_resize_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moved_image(img: np.ndarray, flip_x: bool, flip_y: bool, angle: float, zoom: float) -> np.ndarray:
-    """``img`` turned, scaled and flipped about its centre; bilinear, mirrored beyond its edges."""
+    """``img`` flipped, then turned and scaled about its centre; bilinear, mirrored beyond its edges."""
     h, w = img.shape[:2]
     y, x = np.meshgrid(np.arange(h) + 0.5 - h / 2, np.arange(w) + 0.5 - w / 2, indexing="ij")
-    from_x = zoom * (x * np.cos(angle) - y * np.sin(angle)) * (-1 if flip_x else 1) + w / 2 - 0.5
-    from_y = zoom * (x * np.sin(angle) + y * np.cos(angle)) * (-1 if flip_y else 1) + h / 2 - 0.5
+    x, y = -x if flip_x else x, -y if flip_y else y
+    from_x = zoom * (x * np.cos(angle) - y * np.sin(angle)) + w / 2 - 0.5
+    from_y = zoom * (x * np.sin(angle) + y * np.cos(angle)) + h / 2 - 0.5
 
     def mirrored(i: np.ndarray, n: int) -> np.ndarray:
         i = i % (2 * n)
@@ -199,7 +200,7 @@ def image_mask_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def decoded_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     paired = mask_pairs(spark, data_dir).where(F.col("status") == "paired")
     content = files(spark, data_dir).select(F.col("path").alias("mask_path"), "content")
-    return image.decode(paired.join(content, "mask_path"), "content", ["stem", "image_path"]).where(F.col("ok"))
+    return image.decode(paired.join(content, "mask_path"), "content", ["stem", "image_path"], stored=True).where(F.col("ok"))
 
 
 def mask_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -279,135 +280,62 @@ def landcover_classifier(spark: SparkSession, data_dir: str, output_dir: str | N
     return metrics.classification_report(report, "truth", "predicted")
 
 
-def head_layers(model: PipelineModel, sizes: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """(W, b) per layer from a fitted MLlib perceptron; each W is stored column-major as out x in."""
-    flat = np.asarray(model.stages[-1].weights.toArray())
-    layers, off = [], 0
-    for n_in, n_out in zip(sizes[:-1], sizes[1:]):
-        w = flat[off:off + n_in * n_out].reshape(n_in, n_out)
-        off += n_in * n_out
-        b = flat[off:off + n_out]
-        off += n_out
-        layers.append((w, b))
-    return layers
+def network_features(df: DataFrame, keep: list[str], network: dict) -> DataFrame:
+    """Run a frozen image network over decoded images: ``features`` are the values of its last layer, row by row.
 
-
-def batch_inference(df: DataFrame, keep: list[str], layers: list[tuple[np.ndarray, np.ndarray]],
-                    class_names: list[str]) -> DataFrame:
-    """Run a frozen network (edge features, sigmoid hidden layers, softmax) over decoded images.
-
-    The weights travel with the task closure once per task; each batch is
-    one matrix product per layer.  Returns the penultimate activations as
-    ``embedding`` with the predicted class and its probability.
+    ``network`` has input_size and layers (kind, size, channels_in,
+    channels_out, weights, bias).  Convolutions keep the size of their input
+    and end in a ReLU; pooling windows do not overlap.
     """
-    k = image.kernels()
-    bank = [image.SOBEL_HORIZONTAL, image.SOBEL_VERTICAL]
-    frozen = [(np.asarray(w), np.asarray(b)) for w, b in layers]
+    k, side, layers = image.kernels(), network["input_size"], []
+    for layer in network["layers"]:
+        shape = (layer["size"], layer["size"], layer["channels_in"], layer["channels_out"])
+        conv = layer["kind"] == "conv"
+        layers.append((layer["size"], np.array(layer["weights"], np.float64).reshape(shape) if conv else None, np.array(layer["bias"], np.float64)))
 
     def fn(px, rec):
-        x = k.edge_features(k.resize_bilinear(k.rgb(px), SIZE, SIZE) / 255.0, bank)
-        hidden = x
-        for w, b in frozen[:-1]:
-            hidden = 1.0 / (1.0 + np.exp(-(hidden @ w + b)))
-        w, b = frozen[-1]
-        z = hidden @ w + b
-        p = np.exp(z - z.max())
-        p /= p.sum()
-        best = int(p.argmax())
-        return {"predicted": class_names[best], "probability": float(p[best]), "embedding": hidden.tolist()}
-
-    return image.map_pixels(df, keep, fn, "predicted string, probability double, embedding array<double>")
-
-
-def pretrained_feature_inference(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Freeze the trained land-cover head, store its weights, and score every good image with them."""
-    data, labels = classifier_data(spark, data_dir)
-    sizes = [512, HIDDEN_UNITS, len(labels)]
-    model = fit_head(data.where(F.col("split") == "train"), len(labels))
-    layers = head_layers(model, sizes)
-    weights = spark.createDataFrame(
-        [(i, w.reshape(-1).tolist(), list(w.shape), b.tolist()) for i, (w, b) in enumerate(layers)],
-        "layer int, weights array<double>, shape array<int>, bias array<double>",
-    )
-    write_table(weights, output_path(spark, "landcover_frozen_weights", output_dir))
-    names = [name for name, _ in sorted(labels.items(), key=lambda kv: kv[1])]
-    return batch_inference(good_landcover(spark, data_dir), ["path", "class"], layers, names)
+        x = k.resize_bilinear(k.rgb(px), side, side) / 255.0
+        for size, weights, bias in layers:
+            x = k.max_pool(x, size) if weights is None else np.maximum(k.convolved(x, weights) + bias, 0.0)
+        return {"features": x.reshape(-1).tolist()}
 
+    return image.map_pixels(df, keep, fn, "features array<double>")
 
-def paired_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Paired aerial tiles with both files decoded: image bytes and mask bytes side by side."""
-    paired = mask_pairs(spark, data_dir).where(F.col("status") == "paired")
-    content = files(spark, data_dir).select("path", "content")
-    imgs = image.decode(paired.join(content.withColumnRenamed("path", "image_path"), "image_path"),
-                        "content", ["stem", "mask_path"]).where(F.col("ok"))
-    imgs = imgs.select("stem", "mask_path", F.col("data").alias("img"), F.col("width").alias("iw"),
-                       F.col("height").alias("ih"), F.col("channels").alias("ic"))
-    masks = image.decode(imgs.join(content.withColumnRenamed("path", "mask_path"), "mask_path"),
-                         "content", ["stem", "img", "iw", "ih", "ic"]).where(F.col("ok"))
-    return masks
 
+def pretrained_feature_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of every good land-cover image from the supplied frozen network."""
+    network = read_table(spark, data_dir, "frozen_networks").orderBy("network").first().asDict(recursive=True)  # one small network
+    return network_features(good_landcover(spark, data_dir), ["path", "class", "label"], network).withColumn("network", F.lit(network["network"]))
 
-def segmentation_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pixel accuracy and per-class IoU of colour-centroid masks on held-out aerial tiles.
 
-    Tiles are split 80/20 by hashed stem.  Training tiles give the mean
-    colour of each mask class (summed per task, combined in Spark); each test
-    pixel is predicted as the class with the nearest mean colour, and the
-    confusion counts of all test pixels give the scores.
+def mask_confusion(masks: DataFrame, scores: DataFrame) -> DataFrame:
+    """Pixels by true and predicted class, ``truth, pred, n``; the class with the highest score is predicted, the lowest on ties.
+
+    Masks and scores are paired by stem; those of different sizes, and pixels of unknown class, are left out.
     """
-    k = image.kernels()
-    pairs = stratified_split(paired_pixels(spark, data_dir), None, "stem", 0.8, seed=SPLIT_SEED).persist()
+    sized = masks.join(scores.withColumnRenamed("height", "rows").withColumnRenamed("width", "cols"), "stem").where("height = rows and width = cols")
+
+    def fn(px, rec):
+        truth = px[:, :, 0].reshape(-1).astype(int)
+        pred = np.asarray(rec["scores"], np.float32).reshape(len(truth), -1).argmax(axis=1)
+        known = truth < MASK_CLASSES
+        counts = np.bincount(truth[known] * MASK_CLASSES + pred[known], minlength=MASK_CLASSES**2)
+        return [{"truth": i // MASK_CLASSES, "pred": i % MASK_CLASSES, "n": int(n)} for i, n in enumerate(counts) if n]
 
-    def aligned(px, rec):
-        img = np.frombuffer(rec["img"], dtype=np.uint8).reshape(int(rec["ih"]), int(rec["iw"]), -1)
-        rgb = k.rgb(img).astype(np.float64)
-        mask = k.resize_nearest(px[:, :, :1], rgb.shape[0], rgb.shape[1])[:, :, 0]
-        return rgb.reshape(-1, 3), mask.reshape(-1)
+    return image.map_pixels(sized, ["stem"], fn, "truth int, pred int, n long", ["scores"]).groupBy("truth", "pred").agg(F.sum("n").alias("n"))
 
-    def sums(px, rec):
-        rgb, mask = aligned(px, rec)
-        out = []
-        for c in range(MASK_CLASSES):
-            sel = rgb[mask == c]
-            out.append({"class": c, "n": int(len(sel)), "s": sel.sum(axis=0).tolist()})
-        return out
 
-    train = pairs.where(F.col("split") == "train")
-    pair_cols = ["img", "iw", "ih", "ic"]
-    per = image.map_pixels(train, ["stem"], sums, "class int, n long, s array<double>", pair_cols).drop("stem")
-    per = per.select("class", "n", *[F.col("s")[i].alias(f"s{i}") for i in range(3)])
-    agg = per.groupBy("class").agg(F.sum("n").alias("n"), *[F.sum(f"s{i}").alias(f"s{i}") for i in range(3)]).collect()
-    centres = np.full((MASK_CLASSES, 3), np.inf)
-    for r in agg:
-        if r["n"]:
-            centres[r["class"]] = [r[f"s{i}"] / r["n"] for i in range(3)]
-
-    def confusion(px, rec):
-        rgb, mask = aligned(px, rec)
-        d = ((rgb[:, None, :] - np.where(np.isfinite(centres), centres, 1e12)[None, :, :]) ** 2).sum(axis=2)
-        pred = d.argmin(axis=1)
-        ok = mask < MASK_CLASSES
-        counts = np.bincount(mask[ok].astype(int) * MASK_CLASSES + pred[ok], minlength=MASK_CLASSES ** 2)
-        return [{"truth": t, "pred": p, "n": int(counts[t * MASK_CLASSES + p])}
-                for t in range(MASK_CLASSES) for p in range(MASK_CLASSES) if counts[t * MASK_CLASSES + p]]
-
-    test = pairs.where(F.col("split") == "test")
-    cells = image.map_pixels(test, ["stem"], confusion, "truth int, pred int, n long", pair_cols)
-    matrix = cells.groupBy("truth", "pred").agg(F.sum("n").alias("n")).persist()
-    total = matrix.agg(F.sum("n").alias("total"), F.sum(F.when(F.col("truth") == F.col("pred"), F.col("n"))).alias("hit"))
-    accuracy = total.select(F.lit("pixel_accuracy").alias("metric"), F.lit(None).cast("int").alias("class"),
-                            (F.col("hit") / F.col("total")).alias("value"))
-    classes = F.explode(F.sequence(F.lit(0), F.lit(MASK_CLASSES - 1))).alias("class")
-    tp = matrix.where(F.col("truth") == F.col("pred")).groupBy(F.col("truth").alias("class")).agg(F.sum("n").alias("tp"))
-    actual = matrix.groupBy(F.col("truth").alias("class")).agg(F.sum("n").alias("actual"))
-    predicted = matrix.groupBy(F.col("pred").alias("class")).agg(F.sum("n").alias("predicted"))
-    per_class = (spark.range(1).select(classes).join(tp, "class", "left").join(actual, "class", "left")
-                 .join(predicted, "class", "left").fillna(0, ["tp", "actual", "predicted"]))
-    union = F.col("actual") + F.col("predicted") - F.col("tp")
-    iou = per_class.select(F.lit("iou").alias("metric"), F.col("class").cast("int"),
-                           F.try_divide(F.col("tp").cast("double"), union.cast("double")).alias("value"))
-    mean_iou = iou.agg(F.avg("value").alias("value")).select(
-        F.lit("mean_iou").alias("metric"), F.lit(None).cast("int").alias("class"), "value")
+def segmentation_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pixel accuracy, intersection over union per class and their mean, of the supplied mask scores against the true masks."""
+    matrix = mask_confusion(decoded_masks(spark, data_dir), read_table(spark, data_dir, "mask_scores")).persist()
+    hit = F.sum(F.when(F.col("truth") == F.col("pred"), F.col("n")).otherwise(0))
+    accuracy = matrix.agg(F.try_divide(hit.cast("double"), F.sum("n")).alias("value")).select(
+        F.lit("pixel_accuracy").alias("metric"), F.lit(None).cast("int").alias("class"), "value")
+    sides = matrix.select("truth", "pred", "n", F.explode(F.array_distinct(F.array("truth", "pred"))).alias("class"))
+    union = sides.groupBy("class").agg((hit.cast("double") / F.sum("n")).alias("value"))  # each pixel counts once for a class
+    classes = spark.range(MASK_CLASSES).select(F.col("id").cast("int").alias("class"))
+    iou = classes.join(union, "class", "left").select(F.lit("iou").alias("metric"), "class", "value")
+    mean_iou = iou.agg(F.avg("value").alias("value")).select(F.lit("mean_iou").alias("metric"), F.lit(None).cast("int").alias("class"), "value")
     return accuracy.unionByName(iou).unionByName(mean_iou)
 
 

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
@@ -63,8 +64,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
-    """Path of a written table: under ``output_dir`` if given, else a new folder for each call in the shared folder."""
+    """A path without files for a table: under ``output_dir`` if given, else in a new folder of the shared folder.
+
+    Nothing that stands in ``output_dir`` is ever removed: a second run writes
+    ``name-2``, and so on, each of them a whole result.
+    """
     if output_dir:
-        return f"{output_dir.rstrip('/')}/{name}"
+        first, run = f"{output_dir.rstrip('/')}/{name}", 1
+        while _exists(spark, path := first if run == 1 else f"{first}-{run}"):
+            run += 1
+        return path
     return f"{shared_dir(spark)}/tables/{uuid.uuid4().hex}/{name}"

@@ -130,6 +130,19 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         ("length", T.LongType()),
         ("content", T.BinaryType()),
     ),
+    "mask_scores": _schema(
+        ("stem", T.StringType()),
+        ("height", T.IntegerType()),
+        ("width", T.IntegerType()),
+        ("scores", T.ArrayType(T.FloatType())),
+    ),
+    "frozen_networks": _schema(
+        ("network", T.StringType()),
+        ("input_size", T.IntegerType()),
+        ("layers", T.ArrayType(T.StructType([
+            T.StructField("kind", T.StringType()), T.StructField("size", T.IntegerType()), T.StructField("channels_in", T.IntegerType()),
+            T.StructField("channels_out", T.IntegerType()), T.StructField("weights", T.ArrayType(T.FloatType())), T.StructField("bias", T.ArrayType(T.FloatType()))]))),
+    ),
 }
 
 
