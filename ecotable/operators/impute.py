@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -15,8 +16,9 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ecotable.operators.neighbors import knn_join
 from ecotable.functions.hashing import hash_normal
+from ecotable.operators.neighbors import knn_join
+from ecotable.operators.text import top_k_per_group
 from ecotable.session import ensure_checkpoint_dir
 
 
@@ -156,3 +158,69 @@ def iterative_impute(
             work = work.withColumn(t, F.when(F.col(flags[t]), pred).otherwise(F.col(t)))
         work = work.checkpoint()
     return work.select(key, *targets)
+
+
+MIXED_BLOCK = 2048
+
+
+def mixed_impute(df: DataFrame, donors: DataFrame, key: str, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """Fill nulls of numbers and categories from the two nearest donors that have a value, ties by ``key``.
+
+    The distance of two rows is the mean over the columns that both have:
+    |a - b| over the donors' range for a number, 0 or 1 for a category.  Numbers
+    take the donors' mean, categories the value of the nearer one; a single
+    donor counts alone, and without one the null stays.  A row is never its own
+    donor.  Every incomplete row is compared with all donors, in blocks.
+    """
+    columns = [*numeric, *categorical]
+    spans = donors.agg(*[(F.max(c) - F.min(c)).cast("double").alias(c) for c in numeric]).first()
+    # Levels are compared by their numbers; there are few of them.
+    levels = {c: [r[0] for r in df.select(c).union(donors.select(c)).where(F.col(c).isNotNull()).distinct().collect()] for c in categorical}
+    numbers = [F.col(c).cast("double") for c in numeric]
+    numbers += [F.array_position(F.array(*[F.lit(v) for v in levels[c]]), F.col(c)).cast("double") if levels[c] else F.lit(None).cast("double") for c in categorical]
+    coded = F.array(*numbers)
+    incomplete = df.where(F.array_contains(F.transform(coded, lambda v: v.isNull()), True))
+    sizes = [max(1, -(-part.count() // MIXED_BLOCK)) for part in (incomplete, donors)]
+
+    def dealt(part: DataFrame, own: int, name: str, other: str) -> DataFrame:
+        """A block of rows for each block of the other side."""
+        return part.select(F.col(key).alias("id"), coded.alias("v"), F.lit(own == 1).alias("donor"), F.pmod(F.xxhash64(key), F.lit(sizes[own])).cast("int").alias(name),
+                           F.explode(F.sequence(F.lit(0), F.lit(sizes[1 - own] - 1))).alias(other)).select("a", "b", "id", "v", "donor")
+
+    scale = np.array([1 / spans[c] if spans[c] else 0.0 for c in numeric])
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("id", ignore_index=True)  # of equally near donors, the first one has the smallest key
+        is_donor = frame["donor"].to_numpy()
+        v, ids = np.array(frame["v"].tolist(), float).reshape(len(frame), -1), frame["id"].to_numpy()
+        rows, given, row_ids, given_ids = v[~is_donor], v[is_donor], ids[~is_donor], ids[is_donor]
+        out = []
+        if len(rows) and len(given):
+            total, shared = np.zeros((len(rows), len(given))), np.zeros((len(rows), len(given)))
+            for c in range(v.shape[1]):
+                gap = np.abs(rows[:, c, None] - given[:, c])
+                known = ~np.isnan(gap)
+                total += np.where(known, gap * scale[c] if c < len(scale) else gap > 0, 0.0)
+                shared += known
+            distance = np.where((shared > 0) & (row_ids[:, None] != given_ids), total / np.maximum(shared, 1), np.inf)
+            for c in range(v.shape[1]):
+                row, has = np.flatnonzero(np.isnan(rows[:, c])), np.flatnonzero(~np.isnan(given[:, c]))
+                part = distance[np.ix_(row, has)]
+                for _ in range(min(2, len(has))):
+                    best = part.argmin(axis=1)
+                    found = part[np.arange(len(row)), best]
+                    kept = np.isfinite(found)
+                    out.append(pd.DataFrame({"id": row_ids[row][kept], "c": c, "d": found[kept], "other": given_ids[has[best]][kept], "value": given[has[best], c][kept]}))
+                    part[np.arange(len(row)), best] = np.inf
+        return pd.concat(out) if out else pd.DataFrame({"id": [], "c": [], "d": [], "other": [], "value": []})
+
+    ids = df.schema[key].dataType.simpleString()
+    pairs = dealt(incomplete, 0, "a", "b").union(dealt(donors, 1, "b", "a")).groupBy("a", "b").applyInPandas(
+        compare, f"id {ids}, c int, d double, other {ids}, value double")
+    near = top_k_per_group(pairs, ["id", "c"], [F.asc("d"), F.asc("other")], 2)
+    mean, first = F.avg("value"), F.min_by("value", "rank")
+    values = near.groupBy("id", "c").agg(F.when(F.col("c") < len(numeric), mean).otherwise(first).alias("value"))
+    wide = values.groupBy("id").agg(*[F.max(F.when(F.col("c") == i, F.col("value"))).alias(f"__{c}") for i, c in enumerate(columns)])
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.col(f"__{c}")) for c in numeric}
+    filled |= {c: F.coalesce(F.col(c), F.element_at(F.array(*[F.lit(v) for v in levels[c]]), F.col(f"__{c}").cast("int"))) for c in categorical if levels[c]}
+    return df.join(wide.withColumnRenamed("id", key), key, "left").withColumns(filled).select(df.columns)

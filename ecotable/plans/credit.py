@@ -175,6 +175,13 @@ def credit_impute_multiple(spark: SparkSession, data_dir: str, imputations: int
     return reduce(DataFrame.unionByName, run_parallel([completed(i + 1) for i in range(imputations)]))
 
 
+def credit_impute_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incomplete column, numbers and categories alike, from the two most similar training applicants."""
+    table = split_table(spark, data_dir).persist()
+    filled = impute.mixed_impute(table, table.where("split = 'train'"), "applicant_id", NUMERIC, CATEGORICAL)
+    return filled.select("applicant_id", "split", *CATEGORICAL, *IMPUTE_NUMERIC)
+
+
 def feature_association(df: DataFrame, label: str, numeric: list[str], categorical: list[str]) -> DataFrame:
     """Chi-squared, mutual information and correlation of each column with a 0/1 label.
 

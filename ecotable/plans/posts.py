@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ecotable.operators import metrics, text
+from ecotable.operators.similar import nearest_vectors
 from ecotable.operators.splits import stratified_split
 from ecotable.session import output_path
 from ecotable.sources import read_table, write_table
+from ecotable.sources.csv import read_csv, write_csv
 
 MIN_CLEAN_CHARS = 32
 STOP_WORDS = 25
@@ -164,7 +166,11 @@ def word_vector_correlation(spark: SparkSession, data_dir: str, top: int = 50) -
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct token with its suffix stem, its count and its stem's total count."""
-    counts = tokens(spark, data_dir).groupBy("token").agg(F.count(F.lit(1)).alias("token_count"))
+    return stems_of(tokens(spark, data_dir))
+
+
+def stems_of(words: DataFrame) -> DataFrame:
+    counts = words.groupBy("token").agg(F.count(F.lit(1)).alias("token_count"))
     stemmed = counts.withColumn("stem", text.suffix_stem(F.col("token")))
     totals = stemmed.groupBy("stem").agg(F.sum("token_count").alias("stem_count"))
     return stemmed.join(totals, "stem").select(
@@ -172,6 +178,32 @@ def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lemma_dictionary(stems: DataFrame) -> DataFrame:
+    """``token, stem, lemma`` of tokens that share their stem: the lemma is the commonest of them, ties to the smallest."""
+    best = stems.groupBy("stem").agg(F.count(F.lit(1)).alias("tokens"), F.min(F.struct(-F.col("token_count"), "token"))["token"].alias("lemma"))
+    return stems.join(best.where("tokens > 1"), "stem").select("token", "stem", "lemma")
+
+
+def post_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word of the clean posts with its dictionary form, and how many words have that form."""
+    words = write_table(tokens(spark, data_dir), output_path(spark, "post_words"))
+    found = words.join(lemma_dictionary(stems_of(words)).select("token", "lemma"), "token", "left").withColumn("lemma", F.coalesce("lemma", "token"))
+    counts = found.groupBy("lemma").agg(F.count(F.lit(1)).alias("lemma_count"))
+    return found.join(counts, "lemma").select("tweet_id", "position", "token", "lemma", "lemma_count", "sentiment")
+
+
+def posts_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all distinct posts as CSV files for other tools, and return the rows read back from them."""
+    rows, path = read_table(spark, data_dir, "posts").distinct(), output_path(spark, "posts_csv", output_dir)
+    write_csv(rows, path)
+    return read_csv(spark, path, rows.schema)
+
+
+def similar_posts(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The most similar posts of every clean post with a known word, by the distance of their mean word vectors."""
+    return nearest_vectors(embeddings(spark, data_dir).where("n_known > 0"), "tweet_id", "embedding", k)
+
+
 def repost_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reposted post: distinct reposts, first and last repost time, and whether the source exists."""
     posts = distinct_posts(spark, data_dir)
@@ -323,6 +355,14 @@ SELECT token, stem, token_count::BIGINT AS token_count, (sum(token_count) OVER (
 FROM s
 """
 
+POST_LEMMAS_SQL = f"""
+WITH s AS ({STEM_CORPUS_SQL}),
+d AS (SELECT stem, first(token ORDER BY token_count DESC, token) AS lemma FROM s GROUP BY stem HAVING count(*) > 1),
+w AS (SELECT t.tweet_id, t.position, t.token, coalesce(d.lemma, t.token) AS lemma, t.sentiment
+      FROM ({POST_TOKENS_SQL}) t JOIN s USING (token) LEFT JOIN d USING (stem))
+SELECT tweet_id, position, token, lemma, (count(*) OVER (PARTITION BY lemma))::BIGINT AS lemma_count, sentiment FROM w
+"""
+
 REPOST_COUNTS_SQL = """
 WITH d AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY tweet_id) = 1),
 r AS (SELECT retweet_of AS source_id, count(*) AS reposts, min(posted_at) AS first_repost, max(posted_at) AS last_repost
