@@ -67,6 +67,13 @@ class Items:
         self.item, self.place = own[order], order - at[own[order]]
         self.run, self.first = np.unique(run[order], return_index=True)
         self.first = np.append(self.first, len(run))
+        self.short = {}  # runs of the items with fewer words, by their number, with the items of each run
+        for n in range(1, least):
+            run, own = runs(words, at, n)
+            whole = at[:-1][self.size == n]
+            order = np.argsort(run[whole], kind="stable")
+            if len(order):
+                self.short[n] = run[whole][order], self.ids[own[whole]][order]
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[(self.run >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
 
@@ -83,14 +90,28 @@ def runs(words: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.
     return joined, np.searchsorted(at, np.arange(len(words)), "right") - 1
 
 
+def short_matches(items: Items, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Text, item, place in the text and length of each item of few words that a text holds, once for each pair."""
+    for n, (known, ids) in items.short.items():
+        run, text = runs(words, at, n)
+        first, last = np.searchsorted(known, run), np.searchsorted(known, run, "right")
+        hit = np.flatnonzero((last > first) & (run != 0))
+        times = (last - first)[hit]
+        item = ids[np.repeat(first[hit] - np.cumsum(times) + times, times) + np.arange(times.sum())]
+        hit = np.repeat(hit, times)
+        for k in np.unique(np.column_stack([text[hit], item]), axis=0, return_index=True)[1]:
+            yield int(text[hit[k]]), int(item[k]), int(hit[k] - at[text[hit[k]]]), n
+
+
 def covered_items(docs: DataFrame, items: DataFrame, least: int = LEAST_MATCH, coverage: float = COVERAGE) -> DataFrame:
     """Pairs of a text and an item of which the text covers at least ``coverage``.
 
     ``docs`` and ``items`` have an id (long) and a text (string).  Returns (id,
     item, coverage, tiles): the tiles as [word in the item, word in the text,
     length].  Words are compared without case and punctuation, in runs of at
-    least ``least``; shorter items and null texts are in no pair.  Items are
-    looked for in blocks of bounded size, each in one pass over the texts.
+    least ``least``; an item with fewer words must be there as a whole.  Items
+    without words and null texts are in no pair.  Items are looked for in
+    blocks of bounded size, each in one pass over the texts.
     """
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES)
@@ -105,8 +126,11 @@ def covered_items(docs: DataFrame, items: DataFrame, least: int = LEAST_MATCH, c
                 found = []
                 ids = frame.column(0).to_numpy(zero_copy_only=False)
                 data, offsets = text_bytes(frame.column(1))
-                for a, b in batches(offsets, 2_000_000) if len(items.run) else ():
+                for a, b in batches(offsets, 2_000_000) if len(items.run) or items.short else ():
                     words, at = word_hashes(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], MARKS)
+                    found += [(ids[a + doc], item, 1.0, [(0, place, n)]) for doc, item, place, n in short_matches(items, words, at)]
+                    if not len(items.run):
+                        continue
                     run, text = runs(words, at, least)
                     hit = np.flatnonzero(items.maybe[(run >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] & (run != 0))
                     known = np.minimum(np.searchsorted(items.run, run[hit]), len(items.run) - 1)

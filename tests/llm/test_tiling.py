@@ -38,6 +38,6 @@ def test_same_as_plain_tiling(spark):
     frame = lambda rows: spark.createDataFrame([(i, t, 0) for i, t in enumerate(rows)], "id long, text string, coverage int")
     got = {(r["id"], r["item"]): round(r["coverage"], 9) for r in covered_items(frame(docs), frame(items), 5, 0.6).collect()}
     want = {(d, i): round(c, 9) for i, item in enumerate(items) for d, doc in enumerate(docs)
-            if (c := plain_coverage(item or "", doc or "", 5)) >= 0.6}
-    assert got == want and len(want) > 15
+            if (c := plain_coverage(item or "", doc or "", min(5, max(len((item or "").split()), 1)))) >= 0.6}
+    assert got == want and len(want) > 15 and any(items[i] == "Two words" for _, i in want)
     assert covered_items(frame([]), frame(items)).count() == 0 == covered_items(frame(docs), frame([])).count()
