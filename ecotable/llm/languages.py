@@ -115,7 +115,7 @@ def fit(labelled: DataFrame) -> KernelModel | None:
     """Fit on a sample of ``labelled`` (id long, text string, lang string); None without labelled texts.
 
     About SAMPLE_PER_LANGUAGE texts per language are used, all if there are fewer;
-    of a long text, the first piece.
+    of a long text, a piece from a place given by a hash.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # a row per language
@@ -133,7 +133,8 @@ def fit(labelled: DataFrame) -> KernelModel | None:
                         rows[k] = np.packbits(row > 0).tobytes()
             yield pa.RecordBatch.from_arrays([frame.column(0), frame.column(2), pa.array(list(rows.values()), pa.binary())], names=["id", "lang", "grams"])
 
-    sample = labelled.where(draw < rate[F.col("lang")]).select("id", F.substring("text", 1, PIECE_BYTES).alias("text"), "lang").mapInArrow(run, "id long, lang string, grams binary").collect()
+    start = 1 + F.pmod(F.xxhash64("id", F.lit("piece")), F.greatest(F.length("text") - PIECE_BYTES + 1, F.lit(1)))
+    sample = labelled.where(draw < rate[F.col("lang")]).select("id", F.substring(F.col("text"), start.cast("int"), F.lit(PIECE_BYTES)).alias("text"), "lang").mapInArrow(run, "id long, lang string, grams binary").collect()
     sample.sort(key=lambda r: r["id"])
     presence = np.unpackbits(np.frombuffer(b"".join(r["grams"] for r in sample), np.uint8).reshape(len(sample), -1), axis=1)
     return KernelModel(presence.astype(np.float32), [r["lang"] for r in sample])

@@ -24,6 +24,15 @@ def test_odd_texts_and_clashing_columns(spark):
     assert {r["lang_pred"] for r in identified(docs, None).collect()} == {"und"}
 
 
+def test_learns_from_whole_texts(spark):
+    """Made-up texts that begin with the same long preface, and only then differ by language."""
+    preface = "0 x " * 3000
+    rows = [(i, preface + text * 3000, lang) for i, (text, lang) in enumerate([("the cat and the dog ", "en"), ("le chat et le chien ", "fr")] * 20)]
+    model = fit(spark.createDataFrame(rows, "id long, text string, lang string"))
+    got = identified(spark.createDataFrame([("the dog and the cat",), ("le chien et le chat",)], "text string"), model).collect()
+    assert [r["lang_pred"] for r in got] == ["en", "fr"]
+
+
 def test_clean_texts_of_any_length_fit(spark, sf01):
     labelled = spark.read.parquet(f"{sf01}/documents.parquet").select(F.col("doc_id").alias("id"), "text", "lang")
     model = fit(labelled)
