@@ -82,8 +82,11 @@ def parts(name: str) -> set[str]:
 
 
 def word_counts(pages: DataFrame) -> DataFrame:
-    """How often each word stands between separators in the hosts and paths of ``pages``: (word, count)."""
-    names = F.regexp_extract_all(F.lower(F.concat_ws("/", "host", "path")), F.lit(f"([a-z]{{1,{LONGEST_WORD}}})"))
+    """How often each word stands between separators in the hosts and paths of ``pages``: (word, count).
+
+    Names longer than any word are joined words and are not counted.
+    """
+    names = F.regexp_extract_all(F.lower(F.concat_ws("/", "host", "path")), F.lit(f"(?<![a-z])([a-z]{{1,{LONGEST_WORD}}})(?![a-z])"))
     return pages.select(F.explode(names).alias("word")).groupBy("word").count()
 
 

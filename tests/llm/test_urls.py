@@ -1,6 +1,6 @@
 """Hosts, paths, rules and the word model for addresses."""
 
-from ecotable.llm.urls import WordSplitter, judged
+from ecotable.llm.urls import WordSplitter, judged, word_counts
 
 
 def test_rules_and_words(spark):
@@ -49,3 +49,8 @@ def test_rare_words_are_known_in_large_tables(spark):
 
 def test_no_pages(spark):
     assert judged(spark.createDataFrame([], "id long, url string")).count() == 0
+
+
+def test_joined_names_are_not_counted_as_words(spark):
+    pages = spark.createDataFrame([("free-bets.com", "/" + "internationalization" * 2 + "/free")], "host string, path string")
+    assert {r["word"]: r["count"] for r in word_counts(pages).collect()} == {"free": 2, "bets": 1, "com": 1}
