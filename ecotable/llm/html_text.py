@@ -12,6 +12,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,6 +44,7 @@ class Page:
         self.texts: list[tuple[int, int, str]] = []  # element, block, text
         letters, linked = [0], [0]
         open_ = [("html", 0)]  # tag, block element that it belongs to
+        times: Counter[str] = Counter()  # each tag in open_
         block = links = 0
         for closing, tag, attributes, text in PART.findall(UNREAD.sub(" ", source)):
             if text:
@@ -60,19 +62,22 @@ class Page:
                 self.texts.append((open_[-1][1], block, " "))
                 continue
             if closing:
-                for k in range(len(open_) - 1, 0, -1):
-                    if open_[k][0] == tag:
-                        links -= sum(t == "a" for t, _ in open_[k:])
-                        del open_[k:]
+                while times[tag]:  # end tags of tags that are not open are passed over
+                    last, _ = open_.pop()
+                    times[last] -= 1
+                    links -= last == "a"
+                    if last == tag:
                         break
                 block += tag in BLOCKS
                 continue
             if tag in BLOCKS:
                 block += 1
                 shut, within = CLOSES.get(tag, ({"p"}, BLOCKS - {"p"}))
-                for k in range(len(open_) - 1, 0, -1):
+                for k in range(len(open_) - 1, 0, -1) if any(times[t] for t in shut) else ():
                     if open_[k][0] in shut:
-                        links -= sum(t == "a" for t, _ in open_[k:])
+                        gone = Counter(t for t, _ in open_[k:])
+                        times -= gone
+                        links -= gone["a"]
                         del open_[k:]
                         break
                     if open_[k][0] in within:
@@ -89,9 +94,11 @@ class Page:
                 letters.append(0)
                 linked.append(0)
                 open_.append((tag, len(self.parent) - 1))
+                times[tag] += 1
             else:
                 links += tag == "a"
                 open_.append((tag, open_[-1][1]))
+                times[tag] += 1
         for i in range(len(letters) - 1, 0, -1):
             letters[self.parent[i]] += letters[i]
             linked[self.parent[i]] += linked[i]

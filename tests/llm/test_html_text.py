@@ -1,5 +1,7 @@
 """Main text of pages in known layouts, and held-out accuracy on labelled pages."""
 
+import time
+
 import pytest
 
 from ecotable.llm.html_text import Page, TreeModel, example_pages, main_text
@@ -42,3 +44,10 @@ def test_held_out_pages(model):
 def test_deep_and_broken_pages_end(model):
     for source in ("<div>" * 3000 + "text", "<a" + "b" * 100_000, '<a b="' * 3000, "<script>" * 3000):
         assert isinstance(model.text(source, {}), str)
+
+
+def test_many_end_tags_without_start():
+    source = "<div>" + "<b>x" * 60_000 + "</i></u>" * 60_000 + "</div><p>text</p>"
+    started = time.monotonic()
+    page = Page(source, {})
+    assert time.monotonic() - started < 5 and len(page.parent) == 3
