@@ -14,7 +14,6 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ CHUNK_BYTES = 4_000_000
 COUNTER_BITS = (16, 24)  # fewest and most counters, as powers of two
 BLOCK = 1 << 14  # counters in a row
 SHARES = 64  # candidates are gathered by so many ranges of their hashes
+WORD_BLOCK = 1 << 20  # frequent words that are broadcast at once, some 20 MB
 TRIE_PHRASES = 1 << 18  # phrases in one broadcast trie, about 50 MB at most; more phrases take more passes
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -65,7 +65,6 @@ def encoded_texts(texts: DataFrame) -> DataFrame:
     """Chunks of texts of one language: word codes with -1 before each piece, and the chunk's words with their counts."""
 
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = 0
         for frame in frames:
             languages = frame.column(0)
             for lang in pc.unique(languages):
@@ -79,32 +78,50 @@ def encoded_texts(texts: DataFrame) -> DataFrame:
                     counts = np.bincount(codes, minlength=len(coded.dictionary))
                     codes = np.insert(codes, np.flatnonzero(first), -1)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([f"{TaskContext.get().partitionId()}-{number}"]), pa.array([lang.as_py()]), pa.array([_packed(codes)], pa.binary()),
+                        [pa.array([lang.as_py()]), pa.array([_packed(codes)], pa.binary()),
                          pa.array([coded.dictionary.cast(pa.large_string()).to_pylist()], pa.list_(pa.string())), pa.array([counts], pa.list_(pa.int64()))],
-                        names=["chunk", "lang", "codes", "words", "counts"])
-                    number += 1
+                        names=["lang", "codes", "words", "counts"])
 
     return texts.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
-        run, "chunk string, lang string, codes binary, words array<string>, counts array<long>")
+        run, "lang string, codes binary, words array<string>, counts array<long>")
 
 
 def numbered_texts(chunks: DataFrame, words: DataFrame) -> DataFrame:
-    """Each chunk as numbers of its frequent words, with -1 in place of anything else."""
-    own = chunks.select("chunk", "lang", F.posexplode("words").alias("code", "word")).join(words, ["lang", "word"])
-    both = F.shiftleft(F.col("code").cast("long"), 32) + F.col("id")
-    own = own.groupBy("chunk").agg(F.collect_list(both).alias("known"))  # at most the words of a chunk
+    """Each chunk as numbers of its frequent words, with -1 in place of anything else.
+
+    The frequent words go to the tasks in blocks of about WORD_BLOCK; only the dictionaries of the chunks are looked up.
+    """
+    blocks = max(1, -(-words.count() // WORD_BLOCK))
+    state = chunks.select("lang", "codes", "words", F.lit(None).cast("binary").alias("numbers"))
+    for block in range(blocks):
+        own = words.where(F.pmod(F.xxhash64("word"), F.lit(blocks)) == block).select("lang", "word", "id").toArrow().combine_chunks()
+        shared = words.sparkSession.sparkContext.broadcast({
+            lang: (part["word"].combine_chunks(), part["id"].to_numpy()) for lang in pc.unique(own["lang"]).to_pylist() for part in [own.filter(pc.equal(own["lang"], lang))]})
+
+        def number(frames: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            known = shared.value
+            for frame in frames:
+                out = []
+                for lang, own, numbers in zip(frame.column(0).to_pylist(), frame.column(2), frame.column(3).to_pylist()):
+                    numbers = np.frombuffer(numbers, np.int32).copy() if numbers else np.full(len(own.values), -1, np.int32)
+                    if lang in known:
+                        place = pc.index_in(own.values, known[lang][0].cast(own.values.type)).fill_null(-1).to_numpy()
+                        numbers[place >= 0] = known[lang][1][place[place >= 0]]
+                    out.append(numbers.tobytes())
+                yield pa.RecordBatch.from_arrays([*frame.columns[:3], pa.array(out, pa.binary())], names=frame.schema.names)
+
+        state = state.mapInArrow(number, "lang string, codes binary, words array<string>, numbers binary")
+        if blocks > 1:  # one block of words in a task at a time
+            state = saved(state, "numbered")
 
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            for codes, known in zip(frame.column(0), frame.column(1)):
-                codes, known = _unpacked(codes), known.values.to_numpy()
-                table = np.full(max(codes.max(), known.max() >> 32) + 2, -1, np.int32)  # its last place stands for -1
-                table[known >> 32] = known & 0xFFFFFFFF
-                ids = table[codes]
+            for codes, numbers in zip(frame.column(0), frame.column(1).to_pylist()):
+                ids = np.append(np.frombuffer(numbers, np.int32), np.int32(-1))[_unpacked(codes)]  # the last place stands for -1
                 ids = ids[np.append(ids[1:], -1) + ids != -2]  # runs of -1 become one
                 yield pa.RecordBatch.from_arrays([pa.array([_packed(ids)], pa.binary())], names=["ids"])
 
-    return chunks.select("chunk", "codes").join(own.hint("merge"), "chunk").select("codes", "known").mapInArrow(run, "ids binary")
+    return state.select("codes", "numbers").mapInArrow(run, "ids binary")
 
 
 def _spans(ids: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -55,6 +55,7 @@ def test_equals_plain_counts(spark, monkeypatch):
         assert got == plain(rows, least, longest, top)
     monkeypatch.setattr(phrases, "TRIE_PHRASES", 40)  # several tries, small chunks
     monkeypatch.setattr(phrases, "CHUNK_BYTES", 500)
+    monkeypatch.setattr(phrases, "WORD_BLOCK", 4)
     assert sorted(tuple(r) for r in collocations(df, 12, 5, 50).collect()) == plain(rows, 12, 5, 50)
 
 
