@@ -98,30 +98,28 @@ def numbered_texts(chunks: DataFrame, words: DataFrame) -> DataFrame:
         shared = words.sparkSession.sparkContext.broadcast({
             lang: (part["word"].combine_chunks(), part["id"].to_numpy()) for lang in pc.unique(own["lang"]).to_pylist() for part in [own.filter(pc.equal(own["lang"], lang))]})
 
-        def number(frames: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def run(frames: Iterator[pa.RecordBatch], shared=shared, last=block == blocks - 1) -> Iterator[pa.RecordBatch]:
             known = shared.value
             for frame in frames:
-                out = []
-                for lang, own, numbers in zip(frame.column(0).to_pylist(), frame.column(2), frame.column(3).to_pylist()):
-                    numbers = np.frombuffer(numbers, np.int32).copy() if numbers else np.full(len(own.values), -1, np.int32)
+                for row in range(len(frame)):
+                    part = frame.slice(row, 1)
+                    lang, own, numbers = part.column(0)[0].as_py(), part.column(2)[0].values, part.column(3)[0].as_py()
+                    numbers = np.frombuffer(numbers, np.int32).copy() if numbers else np.full(len(own), -1, np.int32)
                     if lang in known:
-                        place = pc.index_in(own.values, known[lang][0].cast(own.values.type)).fill_null(-1).to_numpy()
+                        place = pc.index_in(own, known[lang][0].cast(own.type)).fill_null(-1).to_numpy()
                         numbers[place >= 0] = known[lang][1][place[place >= 0]]
-                    out.append(numbers.tobytes())
-                yield pa.RecordBatch.from_arrays([*frame.columns[:3], pa.array(out, pa.binary())], names=frame.schema.names)
-
-        state = state.mapInArrow(number, "lang string, codes binary, words array<string>, numbers binary")
-        if blocks > 1:  # one block of words in a task at a time
+                    if last:
+                        ids = np.append(numbers, np.int32(-1))[_unpacked(part.column(1)[0])]  # the last place stands for -1
+                        ids = ids[np.append(ids[1:], -1) + ids != -2]  # runs of -1 become one
+                        yield pa.RecordBatch.from_arrays([pa.array([_packed(ids)], pa.binary())], names=["ids"])
+                    else:
+                        yield pa.RecordBatch.from_arrays([*part.columns[:3], pa.array([numbers.tobytes()], pa.binary())], names=part.schema.names)
+
+        columns = "ids binary" if block == blocks - 1 else "lang string, codes binary, words array<string>, numbers binary"
+        state = state.mapInArrow(run, columns)
+        if block < blocks - 1:  # one block of words in a task at a time
             state = saved(state, "numbered")
-
-    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for frame in frames:
-            for codes, numbers in zip(frame.column(0), frame.column(1).to_pylist()):
-                ids = np.append(np.frombuffer(numbers, np.int32), np.int32(-1))[_unpacked(codes)]  # the last place stands for -1
-                ids = ids[np.append(ids[1:], -1) + ids != -2]  # runs of -1 become one
-                yield pa.RecordBatch.from_arrays([pa.array([_packed(ids)], pa.binary())], names=["ids"])
-
-    return state.select("codes", "numbers").mapInArrow(run, "ids binary")
+    return state
 
 
 def _spans(ids: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
