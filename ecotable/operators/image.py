@@ -18,7 +18,6 @@ from types import SimpleNamespace
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # 3 x 3 Sobel kernels: the x-derivative (called horizontal) and the y-derivative (vertical).
 SOBEL_HORIZONTAL = [[-1.0, 0.0, 1.0], [-2.0, 0.0, 2.0], [-1.0, 0.0, 1.0]]

@@ -19,7 +19,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ecotable.functions.hashing import hash_int
 from ecotable.operators import impute, linear, metrics, sampling, splits, stats
 from ecotable.operators.models import run_parallel
 from ecotable.operators.ranking import hash_rank, value_rank
