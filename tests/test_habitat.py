@@ -44,7 +44,7 @@ def test_range_shift(spark, data_root):
 
 def test_algorithms_see_the_same_rows(spark, sf01, tmp_path, monkeypatch):
     monkeypatch.setattr(habitat, "FORESTS", habitat.FORESTS[:1])
-    monkeypatch.setattr(habitat, "BOOSTED", habitat.BOOSTED[4:5])
+    monkeypatch.setattr(habitat, "BOOSTED", habitat.BOOSTED[2:3])
     out = habitat.habitat_algorithm_comparison(spark, sf01, str(tmp_path)).collect()
     assert {(r["algorithm"], r["metric"]) for r in out} == {(a, m) for a in ("tree", "forest", "boosting") for m in ("auc", "accuracy")}
     assert len({r["n"] for r in out}) == 1 and all(0 <= r["value"] <= 1 for r in out)
