@@ -6,7 +6,8 @@ windows with the same key form a segment.  Keys with one segment are settled,
 unless their gram starts there more than once, as in periodic text; segments
 that occur as a whole more than once are settled too.  The distinct segments of
 the other keys are sorted in shards by induced suffix sorting, and the prefix
-shared with the neighbour in order says which windows repeat.
+shared with the neighbour in order says which windows repeat.  Long segments are
+cut; of a long periodic run, two periods stand for all its windows.
 """
 
 from __future__ import annotations
@@ -28,14 +29,43 @@ from ecotable.llm.tables import map_groups, read_documents, saved
 GRAM = 32
 BATCH_BYTES = 2_000_000
 SHARD_ROWS = 12_000
+LONG_SEGMENT = 4  # in window lengths; segments of more windows are cut
 SEPARATOR = b"\xff"  # no byte of UTF-8
 
 
+def _cut_long(data: np.ndarray, first: int, last: int, length: int) -> Iterator[tuple[int, int, bool]]:
+    """Parts of the windows first..last, and whether all windows of a part are known to repeat in a part before it.
+
+    Cuts depend on the bytes of the segment alone, so equal segments are cut alike.
+    """
+    todo = [(first, last)]
+    while todo:
+        a, b = todo.pop()
+        if b - a <= LONG_SEGMENT * length:
+            if a < b:
+                yield a, b, False
+            continue
+        middle = (a + b) // 2
+        period = data[middle + 1:middle + 2 * length].tobytes().find(data[middle:middle + length].tobytes()) + 1
+        if period:
+            text = data[a:b + length - 1]
+            breaks = np.flatnonzero(text[period:] != text[:-period]) + a
+            at = np.searchsorted(breaks, middle)
+            low = int(breaks[at - 1]) + 1 if at else a
+            high = int(breaks[at]) + period - length + 1 if at < len(breaks) else b
+            if high - low > 2 * period:
+                yield low, low + 2 * period, False
+                yield low + 2 * period, high, True
+                todo += [(a, low), (high, b)]
+                continue
+        todo += [(a, middle), (middle, b)]
+
+
 def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, first window, number of windows, key and content hash of each segment, and whether its key starts there more than once."""
+    """Text number, first window, number of windows, key and content hash of each segment, whether its key starts there more than once, and whether it is settled."""
     size = min(GRAM, length)
     if len(data) < length:
-        return tuple(np.zeros(0, d) for d in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool))
+        return tuple(np.zeros(0, d) for d in (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool, bool))
     grams, reach = gram_hashes(data, size), length - size + 1
     key = sliding_min(grams, reach)
     sizes = np.diff(offsets)
@@ -52,9 +82,14 @@ def _segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     inside = np.cumsum(inside)[cut] > 0
     end = np.append(cut[1:], len(key))[inside]
     start = cut[inside]
+    settled = np.zeros(len(start), bool)
+    long = end - start > LONG_SEGMENT * length
+    if long.any():
+        parts = np.array([p for a, b in zip(start[long].tolist(), end[long].tolist()) for p in _cut_long(data, a, b, length)])
+        start, end, settled = (np.append(x[~long], y) for x, y in ((start, parts[:, 0]), (end, parts[:, 1]), (settled, parts[:, 2] == 1)))
     text = np.searchsorted(offsets, start, "right") - 1
     content = span_hashes(BYTE_CODES[data], start, end + length - 1)
-    return text, start - offsets[text], end - start, key[start], content, _several(grams, key, reach, start, end)
+    return text, start - offsets[text], end - start, key[start], content, _several(grams, key, reach, start, end), settled
 
 
 def _several(grams: np.ndarray, key: np.ndarray, reach: int, start: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -74,9 +109,10 @@ def _all_segments(docs: DataFrame, length: int) -> DataFrame:
             ids = frame.column(0).to_numpy(zero_copy_only=False)
             data, offsets = text_bytes(frame.column(1))
             for a, b in batches(offsets, BATCH_BYTES):
-                text, first, n, key, content, several = _segments(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
+                text, first, n, key, content, several, settled = _segments(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a], length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (key.view(np.int64), content.view(np.int64), n.astype(np.int32), ids[a:b][text], first.astype(np.int32), several)],
+                    [pa.array(key.view(np.int64), mask=settled)] + [
+                        pa.array(x) for x in (content.view(np.int64), n.astype(np.int32), ids[a:b][text], first.astype(np.int32), several)],
                     names=["key", "content", "n", "id", "first", "several"])
 
     return docs.mapInArrow(run, "key long, content long, n int, id long, first int, several boolean")
@@ -131,7 +167,8 @@ def repeated_windows(docs: DataFrame, length: int = 200, hot: int = 16_384) -> D
     have none.  Keys with more than ``hot`` distinct segments are settled by
     counting their single windows, so no task has to hold them.
     """
-    segments = saved(_all_segments(docs, length), "segments")
+    written = saved(_all_segments(docs, length), "segments")
+    segments, settled = written.where("key is not null"), written.where("key is null").select("id", "first", "n")
     distinct = segments.groupBy("key", "content", "n").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "first")).alias("at"), F.max("several").alias("several"))
     per_key = distinct.groupBy("key").agg(F.sum("copies").alias("total"), F.count("*").alias("distinct"), F.max("several").alias("several"))
@@ -146,7 +183,7 @@ def repeated_windows(docs: DataFrame, length: int = 200, hot: int = 16_384) -> D
     sorted_ = map_groups(cut, ["key"], _repeats_in_shard(length), "id long, first int, n int", SHARD_ROWS)
     single = saved(listed.where("hot").mapInPandas(_cut_out(length, True), "copies long, id long, first int, n int, bytes binary"), "windows")
     counted = single.join(single.groupBy("bytes").agg(F.count("*").alias("times")).where("times > 1"), "bytes")
-    return copied.union(sorted_).union(counted.where("copies = 1").select("id", "first", "n"))
+    return settled.union(copied).union(sorted_).union(counted.where("copies = 1").select("id", "first", "n"))
 
 
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,9 @@ BATCH_BYTES = 2_000_000
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 MARKS = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])  # white space and ASCII punctuation
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+LONG_WORD = 512  # bytes; sums modulo 2**64 can be equal for different words from some 1,000 bytes on
 LOWER_CODES = BYTE_CODES.copy()
 LOWER_CODES[65:91] = BYTE_CODES[97:123]
 
@@ -25,7 +29,10 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHI
     edge[offsets] = True
     start = np.flatnonzero(ink[1:-1] & (~ink[:-2] | edge[:-1]))
     end = np.flatnonzero(ink[1:-1] & (~ink[2:] | edge[1:])) + 1
-    return span_hashes(LOWER_CODES[data], start, end), np.searchsorted(start, offsets)
+    hashes = span_hashes(LOWER_CODES[data], start, end)
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        hashes[i] = int.from_bytes(hashlib.blake2b(LOWER[data[start[i]:end[i]]].tobytes(), digest_size=8).digest(), "little")
+    return hashes, np.searchsorted(start, offsets)
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:

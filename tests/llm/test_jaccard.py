@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ecotable.llm import jaccard
+from ecotable.llm.shingles import word_hashes
 
 
 def texts():
@@ -47,5 +48,13 @@ def test_same_as_all_pairs(spark, monkeypatch, words, percent, block):
     assert got == plain(rows, words, percent)
 
 
+def test_long_words_with_equal_sums_differ():
+    bits = np.array([i.bit_count() % 2 for i in range(4096)], np.uint8)  # sums of powers cancel out over this sequence
+    words = [(bits + 97).tobytes(), (98 - bits).tobytes(), (98 - bits).tobytes().upper()]
+    data = np.frombuffer(b" ".join(words), np.uint8)
+    a, b, c = word_hashes(data, np.array([0, len(data)]))[0]
+    assert a != b and b == c
+
+
 def test_no_rows(spark):
     assert jaccard.similar_texts(spark.createDataFrame([], "id long, text string")).count() == 0

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from ecotable.llm.repeats import repeated_windows, without_repeats
+from ecotable.llm.repeats import _segments, repeated_windows, without_repeats
 
 LENGTH = 40
 
@@ -54,5 +54,20 @@ def test_periodic_text_that_stands_in_one_place(spark):
     assert got[0] == (b"", 1) and got[2] == (b"=" * 40, 0)
 
 
+def test_long_periodic_runs(spark):
+    rng = np.random.default_rng(8)
+    lines = "".join("-" * int(n) + "\n" for n in rng.integers(20, 700, 40))
+    rows = ["y" * 5000, "y" * 45, lines, "start " + "ab, " * 900 + "end", "ab, " * 12, "0123456789abcdefghijklmnopqrstuvwxyz" * 30, lines[500:900] + "z" + "=" * 2000]
+    docs = spark.createDataFrame(list(enumerate(rows)), "id long, text string")
+    got = {r["id"]: (bytes(r["kept"]), len(r["spans"])) for r in without_repeats(docs, LENGTH).collect()}
+    assert got == dict(enumerate(plain(rows)))
+
+
+def test_megabytes_of_one_letter_stay_small():
+    data = np.full(10_000_000, ord("-"), np.uint8)
+    _, first, n, *_, settled = _segments(data, np.array([0, len(data)]), 200)
+    assert n.sum() == len(data) - 199 and n[~settled].sum() < 1000
+
+
 def test_no_rows(spark):
     assert without_repeats(spark.createDataFrame([], "id long, text string"), LENGTH).count() == 0
