@@ -5,12 +5,12 @@ from collections import defaultdict
 
 import pytest
 
-from ecotable.llm.sharding import assign_shards
+from ecotable.llm import sharding
 
 
 def shards(spark, texts, n=8):
     docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
-    rows = assign_shards(docs, n).collect()
+    rows = sharding.assign_shards(docs, n).collect()
     assert sorted(r["id"] for r in rows) == list(range(len(texts)))
     by = defaultdict(list)
     for r in rows:
@@ -22,17 +22,29 @@ def shards(spark, texts, n=8):
     return by
 
 
-@pytest.mark.parametrize("hot", [0, 2000])
-def test_near_equal_bytes(spark, hot):
-    texts = [None, "", ""] + [f"text {i} é" * (i % 40) for i in range(4000)] + ["the same text again " * 9] * hot
+@pytest.mark.parametrize("copies,range_rows", [([], 1_000_000), ([900, 500, 40], 1_000_000), ([900, 500, 40], 20), ([4000, 900], 1_000_000)])
+def test_near_equal_bytes_and_equal_texts_together(spark, monkeypatch, copies, range_rows):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", range_rows)
+    monkeypatch.setattr(sharding, "LEAST_RANGES", 16)
+    texts = [None, "", ""] + [f"text {i} é" * (i % 40) for i in range(3000)]
+    texts += [f"the same text again {k} " * 8 for k, n in enumerate(copies) for _ in range(n)]
     by = shards(spark, texts)
     sizes = [sum(r["size"] for r in by[s]) for s in range(8)]
     assert max(sizes) - min(sizes) <= 0.03 * sum(sizes) / 8
-    places = defaultdict(set)
+    places, held = defaultdict(set), defaultdict(int)
     for s, rows in by.items():
         for r in rows:
-            places[texts[r["id"]]].add(s)
-    assert all(len(p) == 1 for t, p in places.items() if not (t or "").startswith("the same"))
+            places[texts[r["id"]] or ""].add(s)
+            held[texts[r["id"]] or ""] += r["size"]
+    assert all(len(p) == 1 for t, p in places.items() if held[t] <= sum(sizes) / 8)
+
+
+def test_overfull_ranges_are_divided(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", 50)
+    monkeypatch.setattr(sharding, "_splitters", lambda *_: [])  # a sample that missed everything
+    by = shards(spark, [f"text {i // 2}" for i in range(1000)])
+    sizes = [sum(r["size"] for r in by[s]) for s in range(8)]
+    assert max(sizes) - min(sizes) <= 50
 
 
 def test_few_rows(spark):
