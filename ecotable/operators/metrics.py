@@ -135,6 +135,17 @@ def roc_curve(df: DataFrame, truth: str, score: str, positive=1) -> DataFrame:
     return curve.select(F.col("threshold").cast("double"), "tpr", "fpr").unionByName(origin)
 
 
+def best_thresholds(scores: DataFrame, group: str, label: str, score: str) -> DataFrame:
+    """``group, auc, threshold``: the threshold with the greatest true minus false positive rate, the highest on ties."""
+    y = F.col(label).cast("long")
+    per = scores.groupBy(group, F.col(score).alias("threshold")).agg(F.sum(y).alias("p"), F.sum(1 - y).alias("q"))
+    totals = per.groupBy(group).agg(F.sum("p").alias("all_p"), F.sum("q").alias("all_q"))
+    reached = running_sums(per.withColumn("down", -F.col("threshold")), "down", {"p": "tp", "q": "fp"}, by=[group]).join(totals, group)
+    gain = F.col("tp") * F.col("all_q") - F.col("fp") * F.col("all_p")  # whole numbers, so ties are exact
+    best = reached.groupBy(group).agg(F.max(F.struct(gain.alias("gain"), "threshold"))["threshold"].alias("threshold"))
+    return roc_auc(scores, label, score, by=[group]).join(best, group)
+
+
 def classification_report(df: DataFrame, truth: str, predicted: str) -> DataFrame:
     """Per-class precision, recall, F1 and support, with macro, weighted and micro rows."""
     labels = df.select(F.col(truth).alias("c")).union(df.select(F.col(predicted).alias("c"))).distinct()

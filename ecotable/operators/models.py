@@ -47,10 +47,10 @@ def positive_probability(model: PipelineModel, df: DataFrame, out_col: str = "p"
 def reused(df: DataFrame, key: str) -> DataFrame:
     """Persist ``df`` for many fits, dealt by ``key`` and sorted by it.
 
-    MLlib samples by partition, so a fixed layout gives the same model in every run.
+    MLlib samples by partition, so a fixed layout gives the same model in every
+    run.  Spark joins small partitions, as each fit runs hundreds of short jobs.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, key).sortWithinPartitions(key).persist()
+    return df.repartition(key).sortWithinPartitions(key).persist()
 
 
 def run_parallel(tasks: list, workers: int = PARALLEL_FITS) -> list:

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecotable.operators import metrics, text
+from ecotable.operators.neighbors import euclidean
 from ecotable.operators.similar import nearest_vectors
 from ecotable.operators.splits import stratified_split
 from ecotable.session import output_path
@@ -204,6 +207,29 @@ def similar_posts(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     return nearest_vectors(embeddings(spark, data_dir).where("n_known > 0"), "tweet_id", "embedding", k)
 
 
+def post_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None, topics: int = 4, words: int = 20) -> DataFrame:
+    """Topic of every clean post with a known word, by k-means on mean word vectors, and its distance to the topic's centre.
+
+    Equal vectors are clustered once, weighted by their posts.  Topics are
+    numbered from the largest; their commonest words are written.
+    """
+    known = write_table(embeddings(spark, data_dir).where("n_known > 0").select("tweet_id", array_to_vector("embedding").alias("v")), output_path(spark, "post_vectors"))
+    distinct = known.groupBy(vector_to_array("v").alias("e")).agg(F.count("*").cast("double").alias("posts")).select(array_to_vector("e").alias("v"), "posts")
+    if distinct.isEmpty():
+        return spark.createDataFrame([], "tweet_id bigint, topic int, distance double")
+    model = KMeans(featuresCol="v", weightCol="posts", k=topics, seed=42, initSteps=5, maxIter=200, tol=1e-6).fit(distinct)
+    found = model.transform(known)
+    centres = found.groupBy("prediction").agg(F.count("*").alias("posts"), F.min("tweet_id").alias("first"), Summarizer.mean(F.col("v")).alias("centre"))
+    order = Window.orderBy(F.desc("posts"), "first")  # one row for each topic
+    centres = centres.select("prediction", (F.row_number().over(order) - 1).alias("topic"), vector_to_array("centre").alias("centre"))
+    out = found.join(F.broadcast(centres), "prediction").select("tweet_id", "topic", euclidean(vector_to_array("v"), F.col("centre")).alias("distance"))
+    out = write_table(out, output_path(spark, "post_topics", output_dir))
+    counts = tokens(spark, data_dir).join(out, "tweet_id").groupBy("topic", "token").agg(F.count("*").alias("count"))
+    listed = text.top_k_per_group(counts, ["topic"], [F.desc("count"), F.asc("token")], words, spread_col="token")
+    write_table(listed.select("topic", "rank", "token", "count"), output_path(spark, "topic_words", output_dir))
+    return out
+
+
 def repost_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reposted post: distinct reposts, first and last repost time, and whether the source exists."""
     posts = distinct_posts(spark, data_dir)

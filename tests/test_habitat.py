@@ -30,7 +30,7 @@ def test_grouped_fits_equal_separate_ones(spark):
 
 def test_thresholds(spark):
     rows = [("a", 1, 0.9), ("a", 0, 0.8), ("a", 1, 0.8), ("a", 0, 0.1), ("b", 1, 0.2), ("b", 0, 0.7), ("b", 1, 0.7)]
-    got = {r["g"]: (r["auc"], r["threshold"]) for r in habitat.best_thresholds(spark.createDataFrame(rows, "g string, y int, p double"), "g", "y", "p").collect()}
+    got = {r["g"]: (r["auc"], r["threshold"]) for r in metrics.best_thresholds(spark.createDataFrame(rows, "g string, y int, p double"), "g", "y", "p").collect()}
     assert got == {"a": (0.875, 0.9), "b": (0.25, 0.2)}
 
 
@@ -53,3 +53,14 @@ def test_algorithms_see_the_same_rows(spark, sf01, tmp_path, monkeypatch):
     want = metrics.roc_auc(tested, "pa", "p").first()["auc"]
     assert want == pytest.approx(next(r["value"] for r in out if (r["algorithm"], r["metric"]) == ("tree", "auc")))
     assert tested.agg(F.count("*")).first()[0] == out[0]["n"]
+
+
+def test_spatial_validation(spark, sf01, monkeypatch):
+    monkeypatch.setattr(habitat, "VALIDATION_TREES", 20)
+    out = {(r["scheme"], r["fold"], r["metric"]): r for r in habitat.habitat_spatial_validation(spark, sf01).collect()}
+    assert set(out) == {(s, f, m) for s in ("random", "block", "cluster") for f in range(-1, 5) for m in ("auc", "accuracy")}
+    assert len({r["n"] for (_, fold, _), r in out.items() if fold == -1}) == 1
+    for scheme in ("random", "block", "cluster"):
+        values = [out[scheme, f, "auc"]["value"] for f in range(5)]
+        known = [v for v in values if v is not None]
+        assert known and out[scheme, -1, "auc"]["value"] == pytest.approx(np.mean(known))
