@@ -2,7 +2,7 @@
 
 Texts are turned into numbers of frequent words once.  Every part of a frequent
 phrase is frequent, so only phrases whose parts may all be frequent are
-candidates; a fixed table of counters rules out most others.  Tries of the
+candidates; counters, whose number grows with the texts, rule out most others.  Tries of the
 candidates go to all tasks, one block after another, and count exactly.
 """
 
@@ -23,9 +23,12 @@ from ecotable.llm.trie import PhraseTrie
 from ecotable.operators.ranking import hash_rank
 from ecotable.operators.text import top_k_per_group
 
-CHUNK_BYTES = 4_000_000
-COUNTER_BITS = (16, 24)  # fewest and most counters, as powers of two
-BLOCK = 1 << 14  # counters in a row
+CHUNK_BYTES = 2_000_000
+COUNTER_BITS = (16, 31)  # fewest and most counters, as powers of two
+COUNTER_BLOCK = 1 << 18  # counters that are summed together
+HELD_CODES = 1 << 22  # hashes that a task holds before it counts them
+HELD_PHRASES = 1 << 18  # candidates of one length that a task holds
+BLOCK = 1 << 14  # counts of phrases in a row
 SHARES = 64  # candidates are gathered by so many ranges of their hashes
 WORD_BLOCK = 1 << 20  # frequent words that are broadcast at once, some 20 MB
 TRIE_PHRASES = 1 << 18  # phrases in one broadcast trie, about 50 MB at most; more phrases take more passes
@@ -57,7 +60,7 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray]
     start = np.flatnonzero(ink & ~before)
     letters = np.add.reduceat(ink, start, dtype=np.int64) if len(start) else start
     words = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(np.append(0, np.cumsum(letters))), pa.py_buffer(data[ink])])
-    piece = np.cumsum(PARTS[data] | edge[:-1])[start]
+    piece = np.cumsum(PARTS[data] | edge[:-1], dtype=np.int32)[start]
     return words, np.append(True, piece[1:] != piece[:-1])[:len(start)]
 
 
@@ -154,26 +157,49 @@ def _summed(frames: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
     return total
 
 
+def counter_bits(words: int, least: int) -> int:
+    """Number of hash ranges as a power of two: on average, a range holds at most half of ``least`` occurrences."""
+    return min(max((8 * words // least).bit_length(), COUNTER_BITS[0]), COUNTER_BITS[1])
+
+
+def _counted_places(places: list[np.ndarray], least: int) -> pa.RecordBatch:
+    """How often each place occurs, by blocks of counters, as steps from one place to the next."""
+    place, n = np.unique(np.concatenate(places), return_counts=True)
+    block, n = place // COUNTER_BLOCK, np.minimum(n, least)
+    cuts = np.flatnonzero(np.diff(block)) + 1
+    parts = list(zip(np.split(place % COUNTER_BLOCK, cuts), np.split(n, cuts)))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(block[np.append(0, cuts)].astype(np.int32)), pa.array([_packed(np.diff(p.astype(np.int32), prepend=0)) for p, _ in parts], pa.binary()),
+         pa.array([_packed(c) for _, c in parts], pa.binary())], names=["block", "steps", "counts"])
+
+
 def frequent_ranges(texts: DataFrame, least: int, longest: int, bits: int) -> np.ndarray:
-    """For each range of phrase hashes, whether it holds ``least`` occurrences; no frequent phrase lies outside."""
+    """For each range of phrase hashes, a bit that tells whether it holds ``least`` occurrences; no frequent phrase lies outside."""
 
     def count(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << bits, np.int32)
+        held: list[np.ndarray] = []
         for ids in _numbers(frames):
             for _, code, whole in _spans(ids, longest):
-                place, n = np.unique((code[whole] >> np.uint64(64 - bits)).astype(np.int32), return_counts=True)
-                total[place] = np.minimum(total[place] + n, least)
-        yield from _blocks(total)
+                held.append((code[whole] >> np.uint64(64 - bits)).astype(np.uint32))
+                if sum(map(len, held)) >= HELD_CODES:
+                    yield _counted_places(held, least)
+                    held = []
+        if any(map(len, held)):
+            yield _counted_places(held, least)
 
     def add(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = _summed(frames)
+        total: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for block, steps, counts in zip(frame.column(0).to_pylist(), frame.column(1), frame.column(2)):
+                own, place = total.setdefault(block, np.zeros(COUNTER_BLOCK, np.int32)), np.cumsum(_unpacked(steps))
+                own[place] = np.minimum(own[place] + _unpacked(counts), least)
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([np.packbits(t >= least).tobytes() for t in total.values()], pa.binary())],
                                          names=["block", "bits"])
 
-    summed = texts.mapInArrow(count, "block int, counts binary").repartition("block").mapInArrow(add, "block int, bits binary")
-    out = np.zeros((-(-(1 << bits) // BLOCK), BLOCK), bool)
-    for row in summed.collect():  # at most 1,024 rows of 2 kB
-        out[row["block"]] = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
+    summed = texts.mapInArrow(count, "block int, steps binary, counts binary").repartition("block").mapInArrow(add, "block int, bits binary")
+    out = np.zeros((-(-(1 << bits) // COUNTER_BLOCK), COUNTER_BLOCK // 8), np.uint8)
+    for row in summed.collect():  # 32 kB each, a bit for every range
+        out[row["block"]] = np.frombuffer(row["bits"], np.uint8)
     return out.ravel()
 
 
@@ -185,25 +211,33 @@ def _distinct(rows: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return rows[new], code[new]
 
 
-def candidate_phrases(texts: DataFrame, ranges: np.ndarray, longest: int) -> DataFrame:
+def candidate_phrases(texts: DataFrame, ranges: np.ndarray, longest: int, bits: int) -> DataFrame:
     """Phrases that lie in a frequent range, as do all their parts."""
-    shared, bits = texts.sparkSession.sparkContext.broadcast(np.packbits(ranges)), len(ranges).bit_length() - 1
+    shared = texts.sparkSession.sparkContext.broadcast(ranges)
+
+    def shares(k: int, rows: np.ndarray, code: np.ndarray) -> pa.RecordBatch:
+        cuts = np.searchsorted(code, np.arange(1, SHARES, dtype=np.uint64) << np.uint64(58))
+        parts = [(share, _packed(part.ravel())) for share, part in enumerate(np.split(rows, cuts)) if len(part)]
+        return pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), pa.array([k] * len(parts), pa.int32()), pa.array([p[1] for p in parts], pa.binary())],
+                                          names=["share", "k", "rows"])
 
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.unpackbits(shared.value).view(bool)
+        frequent = shared.value
         held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for ids in _numbers(frames):
             safe = np.ones(len(ids), bool)
             for k, code, whole in _spans(ids, longest):
-                safe = safe[:-1] & safe[1:] & whole & frequent[(code >> np.uint64(64 - bits)).astype(np.int64)]
-                at = np.flatnonzero(safe)
+                at = np.flatnonzero(safe[:-1] & safe[1:] & whole)
+                place = (code[at] >> np.uint64(64 - bits)).astype(np.int64)
+                at = at[(frequent[place >> 3] << (place & 7).astype(np.uint8)) & 128 > 0]
+                safe = np.zeros(len(whole), bool)
+                safe[at] = True
                 found = _distinct(np.column_stack([ids[at + j] for j in range(k)]), code[at])
                 held[k] = _distinct(*(np.concatenate(x) for x in zip(held[k], found))) if k in held else found
+                if len(held[k][0]) > HELD_PHRASES:
+                    yield shares(k, *held.pop(k))
         for k, (rows, code) in held.items():
-            cuts = np.searchsorted(code, np.arange(1, SHARES, dtype=np.uint64) << np.uint64(58))
-            parts = [(share, _packed(part.ravel())) for share, part in enumerate(np.split(rows, cuts)) if len(part)]
-            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.int32()), pa.array([k] * len(parts), pa.int32()), pa.array([p[1] for p in parts], pa.binary())],
-                                             names=["share", "k", "rows"])
+            yield shares(k, rows, code)
 
     def gather(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[tuple[int, int], np.ndarray] = {}
@@ -256,8 +290,8 @@ def frequent_phrases(texts: DataFrame, least: int = 100, longest: int = 5) -> tu
                   .select("lang", "word", (F.col("id") - 1).cast("int").alias("id"), "f", "n"), "words")
     ids = saved(numbered_texts(chunks, words.select("lang", "word", "id")), "word-numbers")
     all_words = totals.agg(F.sum("n")).first()[0] or 0
-    bits = min(max((8 * all_words // least).bit_length(), COUNTER_BITS[0]), COUNTER_BITS[1])
-    candidates = saved(candidate_phrases(ids, frequent_ranges(ids, least, longest, bits), longest), "candidates")
+    bits = counter_bits(all_words, least)
+    candidates = saved(candidate_phrases(ids, frequent_ranges(ids, least, longest, bits), longest, bits), "candidates")
     blocks = max(1, -(-candidates.count() // TRIE_PHRASES))
     counted = [saved(counted_phrases(ids, candidates.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == b), longest).where(F.col("a") >= least), "phrases")
                for b in range(blocks)]

@@ -70,3 +70,16 @@ def test_trie_counts_overlaps_of_many_words():
     words = np.append(phrases.ravel(), draw.integers(-1, 7, 20_000)).astype(np.int32)
     want = Counter(tuple(words[i:i + k].tolist()) for k in (2, 3, 4) for i in range(len(words) - k + 1))
     assert PhraseTrie(phrases).count(words).tolist() == [want[tuple(p[p >= 0].tolist())] for p in phrases]
+
+
+def test_counters_grow_with_the_texts(spark, monkeypatch):
+    for words in (10**6, 10**9, 6 * 10**9):
+        assert 4 * words / 2**phrases.counter_bits(words, 100) <= 50  # phrases of four lengths: most ranges stay below 100
+    monkeypatch.setattr(phrases, "HELD_CODES", 1000)
+    draw = np.random.default_rng(1)
+    ids = [np.append(draw.integers(0, 40, 3000), -1).astype(np.int32) for _ in range(4)]
+    texts = spark.createDataFrame([(phrases._packed(x),) for x in ids], "ids binary").repartition(2)
+    bits = phrases.frequent_ranges(texts, 12, 3, 27)
+    codes = np.concatenate([code[whole] for x in ids for _, code, whole in phrases._spans(x, 3)])
+    place, n = np.unique(codes >> np.uint64(37), return_counts=True)
+    assert np.flatnonzero(np.unpackbits(bits)).tolist() == place[n >= 12].tolist() != []
