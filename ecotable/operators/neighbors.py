@@ -1,29 +1,27 @@
-"""Exact k-nearest-neighbour join without all pairs.
-
-Donors are placed on a grid over two of the feature dimensions, with
-equal-frequency bin edges per dimension.  Each query looks at the donors in
-the square ring of cells around its own cell, keeps its ``k`` best, and is
-resolved when its k-th distance is smaller than the distance from the query
-to the edge of the searched ring - no donor outside can then be closer,
-because the full Euclidean distance is at least the distance in the two
-gridded dimensions.  Unresolved queries search again with a doubled ring
-until the ring covers the grid.  Every round is an equi-join on cell ids
-plus a per-query top-k, so the work is queries x nearby donors, not
-queries x donors.
+"""Exact k-nearest-neighbour join in two passes over blocks of rows.
+
+Donors are cut into cells of about equal size along the direction in which they
+vary most.  Each query first meets its own cell, whose k-th distance bounds the
+final one.  It then meets every cell within that bound: along one direction, no
+distance is longer than in full.  Large cells are compared block by block, so a
+task holds a few thousand rows whatever the data.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ecotable.operators.text import top_k_per_group
 from ecotable.session import ensure_checkpoint_dir
 
-INF = float("inf")
+CELL_ROWS = 4096  # donors in a cell, and most donors that are compared at once
+MOST_QUERIES = 16384  # queries that meet a block of donors in one task
+STEP = 256  # queries whose distances are held at once
 
 
 def euclidean(a: Column, b: Column) -> Column:
@@ -32,57 +30,47 @@ def euclidean(a: Column, b: Column) -> Column:
     return F.sqrt(sq)
 
 
-def _grid_axes(d: DataFrame, features: str, grid_dims: tuple[int, int] | None):
-    """Two column expressions (on ``features``) to grid on: chosen dimensions, or the projections on
-    the donors' first two principal directions.
-
-    Projection on orthonormal directions never lengthens a distance, so a
-    ring bound measured in grid coordinates stays a lower bound of the full
-    distance and the search stays exact.  Only the p x p cross-product matrix
-    reaches the driver.
-    """
-    if grid_dims is not None:
-        a, b = grid_dims
-        return (lambda c: c[a]), (lambda c: c[b])
-    first = d.select(F.size(features).alias("p")).first()
-    p = int(first["p"]) if first else 2
-    if p <= 2:
-        return (lambda c: c[0]), (lambda c: c[min(1, p - 1)])
-    cols = [F.col(features)[i].alias(f"__f{i}") for i in range(p)]
-    wide = d.select(*cols)
-    row = wide.agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"__f{i}").alias(f"s{i}") for i in range(p)],
-                   *[F.sum(F.col(f"__f{i}") * F.col(f"__f{j}")).alias(f"c{i}_{j}")
-                     for i in range(p) for j in range(i, p)]).first()
-    n = max(int(row["n"]), 1)
-    mean = np.array([float(row[f"s{i}"] or 0.0) for i in range(p)]) / n
-    cov = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            cov[i, j] = cov[j, i] = float(row[f"c{i}_{j}"] or 0.0) / n - mean[i] * mean[j]
-    _, vecs = np.linalg.eigh(cov)
-    u1, u2 = vecs[:, -1], vecs[:, -2]
-
-    def project(u):
-        return lambda c: sum((c[i] * F.lit(float(u[i])) for i in range(p)), F.lit(0.0))
-
-    return project(u1), project(u2)
-
-
-def _bin(edges: str, v: Column) -> Column:
-    return F.size(F.filter(F.col(edges), lambda e: e <= v))
-
-
-def knn_join(
-    queries: DataFrame,
-    donors: DataFrame,
-    query_id: str,
-    donor_id: str,
-    features: str,
-    k: int,
-    exclude_self: bool = False,
-    grid_dims: tuple[int, int] | None = None,
-    donors_per_cell: int = 32,
-) -> DataFrame:
+def _main_direction(d: DataFrame, features: str) -> np.ndarray:
+    """The unit vector along which the donors vary most; only sums of products reach the driver."""
+    p = d.select(F.size(features)).first()[0]
+    cols = [F.col(features)[i] for i in range(p)]
+    row = d.agg(F.count(F.lit(1)), *[F.sum(c) for c in cols], *[F.sum(cols[i] * cols[j]) for i in range(p) for j in range(i, p)]).first()
+    n, sums = row[0], np.array([v or 0.0 for v in row[1:]], float)
+    cov, upper = np.zeros((p, p)), np.triu_indices(p)
+    cov[upper] = sums[p:] / n - np.outer(sums[:p], sums[:p])[upper] / n**2
+    return np.linalg.eigh(cov, UPLO="U")[1][:, -1]
+
+
+def _near(frame: pd.DataFrame, k: int, exclude_self: bool) -> pd.DataFrame:
+    """The ``k`` nearest donors of a frame for each of its queries, no farther than the query's reach."""
+    is_donor, ids, x = frame["donor"].to_numpy(), frame["id"].to_numpy(), np.stack(frame["v"].to_list())
+    given, given_ids, size = x[is_donor], ids[is_donor], (x[is_donor] ** 2).sum(axis=1)
+    rows, row_ids, reach = x[~is_donor], ids[~is_donor], frame["reach"].to_numpy()[~is_donor]
+    out = [pd.DataFrame({"query_id": row_ids[:0], "neighbour_id": given_ids[:0], "distance": reach[:0], "place": np.zeros(0, int)})]
+    for first in range(0, len(rows) if len(given) else 0, STEP):
+        part, part_ids = rows[first:first + STEP], row_ids[first:first + STEP]
+        own = (part**2).sum(axis=1)
+        square = own[:, None] - 2 * part @ given.T + size
+        slack = 1e-11 * (own + size.max())  # more than the rounding of these squares
+        if exclude_self:
+            square[part_ids[:, None] == given_ids] = np.inf
+        limit = reach[first:first + STEP] ** 2 + slack
+        many = np.flatnonzero((square <= limit[:, None]).sum(axis=1) > 4 * k)
+        if len(many):
+            limit[many] = np.minimum(limit[many], np.partition(square[many], k - 1, axis=1)[:, k - 1] + 2 * slack[many])
+        row, col = np.nonzero((square <= limit[:, None]) & (square < np.inf))
+        total = np.zeros(len(row))
+        for c in range(x.shape[1]):  # summed in the order of the features, as in ``euclidean``
+            total += (part[row, c] - given[col, c]) ** 2
+        order = np.lexsort((given_ids[col], total, row))
+        row, col, total = row[order], col[order], total[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        kept = place < k
+        out.append(pd.DataFrame({"query_id": part_ids[row], "neighbour_id": given_ids[col], "distance": np.sqrt(total), "place": place + 1})[kept])
+    return pd.concat(out)
+
+
+def knn_join(queries: DataFrame, donors: DataFrame, query_id: str, donor_id: str, features: str, k: int, exclude_self: bool = False) -> DataFrame:
     """The ``k`` nearest donors of each query: ``query_id, neighbour_id, distance, neighbour_rank``.
 
     ``features`` names an array<double> column present in both tables.
@@ -92,89 +80,53 @@ def knn_join(
     """
     spark = queries.sparkSession
     ensure_checkpoint_dir(spark)
-    q = queries.select(F.col(query_id).alias("__qid"), F.col(features).alias("__qf"))
-    d = donors.select(F.col(donor_id).alias("__did"), F.col(features).alias("__df")).persist()
+    d = donors.select(F.col(donor_id).alias("id"), F.col(features).alias("v")).checkpoint()
     n_donors = d.count()
     if n_donors == 0:
         return spark.createDataFrame([], "query_id long, neighbour_id long, distance double, neighbour_rank int")
-    bins = max(1, int(math.sqrt(n_donors / donors_per_cell)))
-    ax, ay = _grid_axes(d, "__df", grid_dims)
-    q = q.withColumns({"__gx": ax(F.col("__qf")), "__gy": ay(F.col("__qf"))})
-    d = d.withColumns({"__gx": ax(F.col("__df")), "__gy": ay(F.col("__df"))})
-    cut = [i / bins for i in range(1, bins)]
-    edges_row = d.agg(
-        F.percentile_approx(F.col("__gx"), cut, 10000).alias("ex"),
-        F.percentile_approx(F.col("__gy"), cut, 10000).alias("ey"),
-    ).first()
-    ex = [float(v) for v in (edges_row["ex"] or [])]
-    ey = [float(v) for v in (edges_row["ey"] or [])]
-    # The grid spec is two literal arrays of at most sqrt(n / donors_per_cell) edges.
-    grid = {"ex": F.array(*[F.lit(v) for v in ex]).cast("array<double>"),
-            "ey": F.array(*[F.lit(v) for v in ey]).cast("array<double>")}
-    # Both sides are read by every search round: checkpoint them once, which also cuts their lineage.
-    d = d.withColumns(grid).select(
-        "__did", "__df", _bin("ex", F.col("__gx")).alias("__cx"), _bin("ey", F.col("__gy")).alias("__cy")
-    ).checkpoint()
-    q = q.withColumns(grid).select(
-        "__qid", "__qf", "__gx", "__gy", "ex", "ey",
-        _bin("ex", F.col("__gx")).alias("__qx"), _bin("ey", F.col("__gy")).alias("__qy"),
-    ).checkpoint()
-    n_edges = len(ex)
-
-    def edge(arr: str, idx: Column, low: bool) -> Column:
-        # Cells idx..: lower boundary is edges[idx - 1]; upper boundary of cell idx is edges[idx].
-        if low:
-            return F.when(idx >= 1, F.element_at(F.col(arr), idx)).otherwise(F.lit(-INF))
-        return F.when(idx <= n_edges - 1, F.element_at(F.col(arr), idx + 1)).otherwise(F.lit(INF))
-
-    results = []
-    pending = q
-    radius = 1
-    while True:
-        full = radius >= bins
-        offs = F.sequence(F.lit(-radius), F.lit(radius))
-        expanded = pending.select(
-            "__qid", "__qf", "__qx", "__qy", F.explode(offs).alias("__ox")
-        ).select("*", F.explode(offs).alias("__oy"))
-        expanded = expanded.select(
-            "__qid", "__qf", (F.col("__qx") + F.col("__ox")).alias("__cx"), (F.col("__qy") + F.col("__oy")).alias("__cy")
-        ).where((F.col("__cx") >= 0) & (F.col("__cx") <= n_edges) & (F.col("__cy") >= 0) & (F.col("__cy") <= n_edges))
-        cand = expanded.join(d, on=["__cx", "__cy"], how="inner")
-        if exclude_self:
-            cand = cand.where(F.col("__qid") != F.col("__did"))
-        cand = cand.select("__qid", "__did", euclidean(F.col("__qf"), F.col("__df")).alias("distance"))
-        w = Window.partitionBy("__qid").orderBy("distance", "__did")
-        top = cand.withColumn("neighbour_rank", F.row_number().over(w)).where(F.col("neighbour_rank") <= k)
-        # Each round's tables are checkpointed so the next round's plan does not carry the previous ones.
-        top = top.checkpoint()
-        if full:
-            results.append(top)
-            break
-        # Distance from each query to the edge of the searched ring.
-        bound_q = pending.select(
-            "__qid",
-            F.least(
-                F.col("__gx") - edge("ex", F.col("__qx") - radius, True),
-                edge("ex", F.col("__qx") + radius, False) - F.col("__gx"),
-                F.col("__gy") - edge("ey", F.col("__qy") - radius, True),
-                edge("ey", F.col("__qy") + radius, False) - F.col("__gy"),
-            ).alias("__bound"),
-        )
-        stats = top.groupBy("__qid").agg(F.max("distance").alias("__kth"), F.count(F.lit(1)).alias("__got"))
-        status = bound_q.join(stats, on="__qid", how="left").withColumn(
-            "__done", (F.col("__got") >= k) & (F.col("__kth") < F.col("__bound"))
-        ).checkpoint()
-        done_ids = status.where(F.col("__done")).select("__qid")
-        results.append(top.join(done_ids, on="__qid", how="left_semi"))
-        open_ids = status.where(~F.col("__done") | F.col("__done").isNull()).select("__qid")
-        if open_ids.limit(1).count() == 0:
-            break
-        pending = pending.join(open_ids, on="__qid", how="left_semi").checkpoint()
-        radius *= 2
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.select(
-        F.col("__qid").alias("query_id"), F.col("__did").alias("neighbour_id"), "distance",
-        F.col("neighbour_rank").cast("int"),
-    )
+    along = sum((F.col("v")[i] * float(u) for i, u in enumerate(_main_direction(d, "v"))), F.lit(0.0))
+    cells = -(-n_donors // CELL_ROWS)
+    d = d.select("id", "v", along.alias("at"), F.lit(0.0).alias("reach"))
+    lowest, found = d.agg(F.min("at"), F.percentile_approx("at", [i / cells for i in range(1, cells)] or [0.5], 10000)).first()
+    edges = np.unique([e for e in found if e > lowest]) if cells > 1 else np.zeros(0)
+    ids = d.schema["id"].dataType.simpleString()
+
+    def placed(part: DataFrame) -> DataFrame:
+        """A row for each cell within reach."""
+        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                low, high = (np.searchsorted(edges, frame["at"] + sign * frame["reach"] * (1 + 1e-9), "right") for sign in (-1, 1))
+                for first in range(0, len(frame), STEP):
+                    n = (high - low + 1)[first:first + STEP]
+                    row = np.repeat(np.arange(first, first + len(n)), n)
+                    yield frame.iloc[row][["id", "v", "reach"]].assign(cell=low[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n))
+        return part.mapInPandas(run, f"id {ids}, v array<double>, reach double, cell long")
+
+    d = placed(d).checkpoint()
+
+    def compared(part: DataFrame, reach: Column) -> DataFrame:
+        """Every block of a cell's donors meets every block of the queries that reach it."""
+        q = placed(part).withColumn("reach", reach)
+        blocks = d.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("a")).join(
+            q.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / MOST_QUERIES).cast("int").alias("b")), "cell")
+
+        def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+            return rows.join(F.broadcast(blocks), "cell").select(
+                "cell", F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own), F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other),
+                "id", "v", "reach", F.lit(own == "a").alias("donor"))
+
+        return dealt(d, "a", "b").unionByName(dealt(q, "b", "a")).groupBy("cell", "a", "b").applyInPandas(
+            lambda frame: _near(frame, k, exclude_self), f"query_id {ids}, neighbour_id {ids}, distance double, place long")
+
+    rows = queries.select(F.col(query_id).alias("id"), F.col(features).alias("v"))
+    unknown = F.exists("v", lambda c: c.isNull())
+    q = rows.where(~unknown).select("id", "v", along.alias("at")).checkpoint()
+    every = F.lit(float("inf"))
+    bounds = compared(q.withColumn("reach", F.lit(0.0)), every).where(F.col("place") == k).groupBy(F.col("query_id").alias("id")).agg(F.min("distance").alias("reach"))
+    pairs = compared(q.join(bounds, "id", "left").withColumn("reach", F.coalesce("reach", every)).checkpoint(), F.col("reach")).drop("place")
+    # Without all its features a query is equally far from all donors: the smallest ids come first.
+    firsts = d.select(F.col("id").alias("neighbour_id")).orderBy("neighbour_id").limit(k + 1)
+    lost = rows.where(unknown).select(F.col("id").alias("query_id")).crossJoin(F.broadcast(firsts)).withColumn("distance", F.lit(None).cast("double"))
+    if exclude_self:
+        lost = lost.where("query_id <> neighbour_id")
+    return top_k_per_group(pairs.unionByName(lost), ["query_id"], [F.asc("distance"), F.asc("neighbour_id")], k, "neighbour_rank")

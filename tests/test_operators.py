@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import struct
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ecotable.operators import cluster, image, linear, spatial, text
+from ecotable.operators import cluster, image, linear, neighbors, spatial, text
 from ecotable.operators.neighbors import knn_join
 from ecotable.operators.sampling import smote
 from ecotable.operators.splits import stratified_split
@@ -308,3 +310,25 @@ def test_knn_join_in_more_dimensions_matches_brute_force(spark):
         d = np.sqrt(((pts - q[i]) ** 2).sum(axis=1))
         want = [j for _, j in sorted((d[j], j) for j in range(400))[:4]]
         assert [j for _, j in sorted(got[i])] == want
+
+
+def test_knn_join_compares_no_query_with_far_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "CELL_ROWS", 40)
+    monkeypatch.setattr(neighbors, "MOST_QUERIES", 30)
+    rng = np.random.default_rng(3)
+    pts = np.repeat(rng.integers(0, 4, size=(300, 12)), 3, axis=0) * np.append(50, np.ones(11))  # copies and ties in many dimensions
+    df = spark.createDataFrame([(i, [float(v) for v in r]) for i, r in enumerate(pts)], "id long, f array<double>")
+    df = df.union(spark.createDataFrame([(-1, [None] * 12)], df.schema))
+    found = knn_join(df, df.where("id >= 0"), "id", "id", "f", 5, exclude_self=True).collect()
+    got = {i: [] for i in range(-1, len(pts))}
+    for r in sorted(found, key=lambda r: r["neighbour_rank"]):
+        got[r["query_id"]].append(r["neighbour_id"])
+    assert got.pop(-1) == [0, 1, 2, 3, 4]
+    for i, near in got.items():
+        d = ((pts - pts[i]) ** 2).sum(axis=1)
+        assert near == sorted((j for j in range(len(pts)) if j != i), key=lambda j: (d[j], j))[:5]
+    frame = pd.DataFrame({"id": range(20_000), "v": list(rng.normal(size=(20_000, 25))), "reach": np.inf, "donor": np.arange(20_000) % 5 == 0})
+    tracemalloc.start()
+    assert len(neighbors._near(frame, 5, True)) == 80_000
+    assert tracemalloc.get_traced_memory()[1] < 150e6
+    tracemalloc.stop()
