@@ -1,6 +1,7 @@
 """Similar vectors and mixed imputation against brute force, and CSV files with awkward texts."""
 
 import datetime
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -84,3 +85,13 @@ def test_csv_keeps_awkward_texts(spark, tmp_path):
     (tmp_path / "b" / "x.csv").write_text('id,t,at,n\n"7","x","NA","seven"\n')
     with pytest.raises(Exception, match="seven"):
         read_csv(spark, str(tmp_path / "b"), df.schema).collect()
+
+
+def test_distances_to_many_centres_stay_small():
+    draw = np.random.default_rng(2)
+    x, centres = draw.normal(size=(10_000, 8)), draw.normal(size=(4000, 8))
+    tracemalloc.start()
+    near = similar.nearest_centres(x, centres, 3)
+    assert tracemalloc.get_traced_memory()[1] < 60e6  # all at once would take 320 MB
+    tracemalloc.stop()
+    assert near[:50].tolist() == np.argsort(((x[:50, None] - centres) ** 2).sum(axis=2), axis=1)[:, :3].tolist()
