@@ -332,3 +332,14 @@ def test_knn_join_compares_no_query_with_far_cells(spark, monkeypatch):
     assert len(neighbors._near(frame, 5, True)) == 80_000
     assert tracemalloc.get_traced_memory()[1] < 150e6
     tracemalloc.stop()
+
+
+def test_smote_with_many_features_takes_true_neighbours(spark):
+    rng = np.random.default_rng(8)
+    x = rng.integers(0, 2, size=(900, 20)).astype(float)
+    df = spark.createDataFrame([(i, int(i < 300), r.tolist()) for i, r in enumerate(x)], "id long, bad int, f array<double>")
+    made = smote(df, "bad", "id", "f", 1).collect()
+    assert len(made) == 300
+    for r in made:
+        d = ((x[:300] - x[r["parent_id"]]) ** 2).sum(axis=1)
+        assert r["neighbour_id"] in sorted((j for j in range(300) if j != r["parent_id"]), key=lambda j: (d[j], j))[:5]
