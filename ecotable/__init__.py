@@ -15,6 +15,15 @@ Sub-packages:
   interpretation, clustering, spatial and raster work, images, text).
 * ``plans``     - the jobs over the project tables, one module per domain.
 * ``streaming`` - Structured Streaming maintenance of the hourly station table.
+
+Functions defined here are sent to the executors by value, so the package
+needs to be installed only where the jobs are started.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -1,11 +1 @@
-"""Operators that prepare text corpora for training language models.
-
-Functions defined here are sent to the executors by value, so this package
-needs to be installed only where the jobs are started.
-"""
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+"""Operators that prepare text corpora for training language models."""
