@@ -274,6 +274,7 @@ def lexicon_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = lexicon_sentiment(spark, data_dir)
     labels = clean_posts(spark, data_dir).where(F.col("sentiment").isNotNull()).select("tweet_id", "sentiment")
     rows = scores.join(labels, "tweet_id").select((F.col("sentiment") == 1).cast("int").alias("truth"), "score")
+    rows = write_table(rows, output_path(spark, "lexicon_scores"))  # the curve and its area read them several times
     curve = metrics.roc_curve(rows, "truth", "score", positive=1).cache()
     auc = metrics.roc_auc(rows, "truth", "score", positive=1).first()["auc"]
     # Youden's J = tpr - fpr; ties go to the highest threshold (the origin's NULL threshold is lowest).
