@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ecotable.operators import metrics, text
+from ecotable.operators.models import reused
 from ecotable.operators.neighbors import euclidean
 from ecotable.operators.similar import nearest_vectors
 from ecotable.operators.splits import stratified_split
@@ -249,12 +250,12 @@ def sentiment_text_classifier(spark: SparkSession, data_dir: str, output_dir: st
     """Random forest of sentiment on mean word vectors; 80/20 split per label; test predictions."""
     labelled = embeddings(spark, data_dir).where(F.col("sentiment").isNotNull())
     split = stratified_split(labelled, "sentiment", "tweet_id", 0.8, seed=42)
-    data = split.select(
+    data = reused(split.select(
         "tweet_id", "sentiment", "split", array_to_vector("embedding").alias("fv"),
         (F.col("sentiment") + 1).cast("double").alias("label"),
-    ).cache()
+    ), "tweet_id")
     forest = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, maxDepth=depth,
-                                    maxBins=32, featureSubsetStrategy="sqrt", seed=42)
+                                    maxBins=32, featureSubsetStrategy="sqrt", seed=42, maxMemoryInMB=1024, cacheNodeIds=True)
     fitted = Pipeline(stages=[forest]).fit(data.where(F.col("split") == "train"))
     path = output_path(spark, "sentiment_forest", output_dir)
     fitted.write().save(path)
