@@ -28,6 +28,24 @@ def test_grouped_fits_equal_separate_ones(spark):
         assert fitted[g] == pytest.approx(plain_logit(x[group == g], y[group == g]), abs=1e-5)
 
 
+def test_grouped_fits_do_not_shuffle_their_rows(spark, monkeypatch):
+    plans, write = [], logistic.write_table
+
+    def seen(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, path)
+
+    monkeypatch.setattr(logistic, "write_table", seen)
+    df = spark.createDataFrame([(i % 3, [1.0, float(i % 7)], float(i % 2)) for i in range(60)], "g int, x array<double>, y double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the models of many groups were large
+    try:
+        assert logistic.grouped_logit(df, ["g"], "x", 2, "y").count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plans and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
+
+
 def test_thresholds(spark):
     rows = [("a", 1, 0.9), ("a", 0, 0.8), ("a", 1, 0.8), ("a", 0, 0.1), ("b", 1, 0.2), ("b", 0, 0.7), ("b", 1, 0.7)]
     got = {r["g"]: (r["auc"], r["threshold"]) for r in metrics.best_thresholds(spark.createDataFrame(rows, "g string, y int, p double"), "g", "y", "p").collect()}
