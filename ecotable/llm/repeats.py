@@ -28,7 +28,7 @@ from ecotable.llm.tables import map_groups, read_documents, saved
 
 GRAM = 32
 BATCH_BYTES = 2_000_000
-SHARD_ROWS = 12_000
+SHARD_ROWS = 4_000  # sorted at once; a suffix array takes some fifty times the memory of its text
 LONG_SEGMENT = 4  # in window lengths; segments of more windows are cut
 SEPARATOR = b"\xff"  # no byte of UTF-8
 

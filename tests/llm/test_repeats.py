@@ -1,11 +1,13 @@
 """Repeated passages against a count of every window."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from ecotable.llm.repeats import _segments, repeated_windows, without_repeats
+from ecotable.llm.repeats import SHARD_ROWS, _repeats_in_shard, _segments, repeated_windows, without_repeats
 
 LENGTH = 40
 
@@ -71,3 +73,15 @@ def test_megabytes_of_one_letter_stay_small():
 
 def test_no_rows(spark):
     assert without_repeats(spark.createDataFrame([], "id long, text string"), LENGTH).count() == 0
+
+
+def test_a_shard_is_sorted_in_little_memory():
+    data = np.random.default_rng(5).integers(97, 123, SHARD_ROWS * 284, np.uint8).tobytes()
+    shard = pd.DataFrame({"id": range(SHARD_ROWS), "first": 0, "n": 85, "copies": 1, "bytes": [data[i * 284:(i + 1) * 284] for i in range(SHARD_ROWS)]})
+    tracemalloc.start()
+    try:
+        found = sum(len(part) for part in _repeats_in_shard(200)(shard))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == 0 and peak < 100e6
