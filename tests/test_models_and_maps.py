@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ecotable.operators import impute, models, raster, spatial, stats
-from ecotable.plans import countries, credit, images
+from ecotable.operators import impute, metrics, models, raster, spatial, stats
+from ecotable.plans import climate, countries, credit, images
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +128,15 @@ def test_moved_images():
     assert np.allclose(images.moved_image(img, True, False, 0.0, 1.0), img[:, ::-1])
     assert np.allclose(images.moved_image(img, False, True, 0.0, 1.0), img[::-1])
     assert np.allclose(images.moved_image(np.full((5, 5, 1), 0.4), True, False, 0.5, 1.2), 0.4)
+
+
+def test_fold_scores_are_computed_once(spark, sf01, monkeypatch):
+    plans, curve = [], metrics.roc_curve
+
+    def seen(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return curve(df, *args)
+
+    monkeypatch.setattr(metrics, "roc_curve", seen)
+    _, threshold = climate.suitability(spark, sf01, trees=5)
+    assert 0 <= threshold <= 1 and len(plans) == 1 and "UDF" not in plans[0]
